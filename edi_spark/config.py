@@ -82,7 +82,8 @@ class EdiConfig:
     status_changed_or_rejected: int = 10
     status_confirmed: int = 11
     api_prefix: str = "/v1/boxes/"
-    default_box: str | None = None
+    # Mailbox used for a partner with no mapped mailbox.
+    default_box: str | None = "5f7426aa-c745-4fbf-ad6d-9e25215c572d"
     acknowledged_types: tuple[str, ...] = field(default=ACKNOWLEDGED_EVENT_TYPES)
 
 

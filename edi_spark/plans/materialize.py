@@ -10,20 +10,35 @@ checkpoint folder, frames are persisted instead.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
+    """The shared checkpoint folder the session names, if any.
+
+    A local-mode session (one machine, no cluster) with none set gets a fresh
+    temporary folder; a cluster session must name a shared folder itself.
+    """
+    sc = spark.sparkContext
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf)
         return conf
-    return spark.sparkContext.getCheckpointDir()
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="edi-spark-")
+        sc.setCheckpointDir(folder)
+        return folder
+    return None
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """A frame with its lineage cut: checkpointed when possible, else persisted."""
-    if checkpoint_root(df.sparkSession) and df.sparkSession.sparkContext.getCheckpointDir():
+    if checkpoint_root(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

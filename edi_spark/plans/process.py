@@ -80,7 +80,7 @@ class InboxRun:
         ev = ev.withColumn("box_key", F.lower("box_id")).withColumn("msg_key", F.col("message_id"))
         ev = ev.join(self.body_keys, ["box_key", "msg_key"], "left").drop("box_key", "msg_key")
         ev = documents.parse_documents(ev).select(
-            "event_id", "box_id", "event_json", "event_ts", "document_type", "route", "bad_event",
+            "event_id", "box_id", "event_json", "event_ts", "message_format", "document_type", "route", "bad_event",
             "format_ok", F.coalesce("has_body_response", F.lit(False)).alias("has_body_response"),
             F.col("document_xml").isNotNull().alias("has_document"), "doc", "root", "well_formed",
         )

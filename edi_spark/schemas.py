@@ -180,6 +180,13 @@ OUTCOMES = T.StructType([
     T.StructField("doc_type", S),
     T.StructField("doc_id", S),
     T.StructField("is_processed", T.BooleanType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+EVENT_COUNTS = T.StructType([
+    T.StructField("event_type", S),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("events", T.LongType()),
 ])
 
 LOG_TABLES = {
@@ -190,6 +197,7 @@ LOG_TABLES = {
     "delivery_reports": DELIVERY_REPORTS,
     "quarantine": QUARANTINE,
     "outcomes": OUTCOMES,
+    "event_counts": EVENT_COUNTS,
 }
 
 # ---------------------------------------------------------------- payloads
