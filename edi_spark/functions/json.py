@@ -4,10 +4,12 @@ Spark's variant parser is strict about the RFC 8259 grammar (no single
 quotes, comments, leading zeros, NaN or raw control characters), but like
 every Spark JSON reader it stops after the first complete value and ignores
 what follows.  Wrapping a text as ``[text]`` and as ``[text,0]`` closes that
-gap: the two arrays have the lengths 1 and 2 only when nothing but white
-space follows the value.  A trailing ``]`` ends the first array early and
-shortens the second; a trailing ``,`` lengthens the first; anything else is a
-syntax error in both.
+gap: the first array has exactly one item and the second exactly two (the
+second being the 0) only when nothing but white space follows the value.
+A trailing ``]`` ends the first array early and shortens the second; a
+trailing ``,`` lengthens the first; anything else is a syntax error in both.
+The checks read array positions of the parsed variants, so each text is
+parsed twice and never re-serialised.
 """
 
 from __future__ import annotations
@@ -19,15 +21,24 @@ _JSON_WS_ONLY = r"^[ \t\n\r]*$"
 _STARTS_OBJECT = r"^[ \t\n\r]*\{"
 
 
-def _length(wrapped: Column) -> Column:
-    return F.json_array_length(F.to_json(F.try_parse_json(wrapped)))
+def _has(v: Column, path: str) -> Column:
+    return F.try_variant_get(v, path, "variant").isNotNull()
+
+
+def json_value(c: Column) -> Column:
+    """The text's JSON value as a variant when the text is exactly one value, else null."""
+    one = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    two = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
+    ok = (
+        _has(one, "$[0]") & ~_has(one, "$[1]")
+        & F.coalesce(F.try_variant_get(two, "$[1]", "int") == 0, F.lit(False)) & ~_has(two, "$[2]")
+    )
+    return F.when(F.coalesce(ok, F.lit(False)), F.try_variant_get(one, "$[0]", "variant"))
 
 
 def is_single_json_value(c: Column) -> Column:
     """True when the text is exactly one RFC 8259 value, surrounded by white space."""
-    one = _length(F.concat(F.lit("["), c, F.lit("]")))
-    two = _length(F.concat(F.lit("["), c, F.lit(",0]")))
-    return F.coalesce((one == 1) & (two == 2), F.lit(False))
+    return json_value(c).isNotNull()
 
 
 def json_payload_reason(c: Column) -> Column:
@@ -43,4 +54,9 @@ def json_payload_reason(c: Column) -> Column:
 
 def is_json_object(c: Column) -> Column:
     """True when the text is exactly one JSON object."""
-    return F.coalesce(is_single_json_value(c) & c.rlike(_STARTS_OBJECT), F.lit(False))
+    return F.coalesce(c.rlike(_STARTS_OBJECT) & is_single_json_value(c), F.lit(False))
+
+
+def json_object_value(c: Column) -> Column:
+    """The text's JSON object as a variant, null unless the text is exactly one object."""
+    return F.when(F.coalesce(c.rlike(_STARTS_OBJECT), F.lit(False)), json_value(c))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from edi_spark import config, schemas
 from edi_spark.config import DEFAULT_CONFIG, EdiConfig
-from edi_spark.functions.json import is_json_object, json_payload_reason
+from edi_spark.functions.json import is_json_object, json_object_value, json_payload_reason
 from edi_spark.functions.text import code_key, id_key
 
 # Standard padded base64 (RFC 4648), no line breaks.
@@ -169,8 +169,9 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
     parsed = (
         distinct_responses(responses)
         .filter((F.col("kind") == "body") & (F.col("http_status") == 200))
-        .filter(is_json_object(F.col("body")))
-        .withColumn("mb", F.from_json("body", "struct<Data: struct<MessageBody: variant>>")["Data"]["MessageBody"])
+        .withColumn("v", json_object_value(F.col("body")))
+        .filter(F.col("v").isNotNull())
+        .withColumn("mb", F.try_variant_get(F.col("v"), "$.Data.MessageBody", "variant"))
     )
     is_text = F.coalesce(F.schema_of_variant(F.col("mb")) == "STRING", F.lit(False))
     text = F.variant_get(F.col("mb"), "$", "string")
@@ -203,17 +204,20 @@ def newest_good_bodies(decoded: DataFrame) -> DataFrame:
     )
 
 
-def attach_bodies(inbox: DataFrame, decoded: DataFrame, cfg: EdiConfig = DEFAULT_CONFIG) -> DataFrame:
+def attach_bodies(inbox: DataFrame, decoded: DataFrame | None, cfg: EdiConfig = DEFAULT_CONFIG,
+                  bodies: DataFrame | None = None) -> DataFrame:
     """Inbox rows (one per event id) with each message's decoded document stored.
 
     Only inbox messages take part in the join; every other event passes by
-    it, so the join's shuffle covers documents alone.
+    it, so the join's shuffle covers documents alone.  ``bodies`` may be
+    given precomputed (see ``newest_good_bodies``) instead of ``decoded``.
     """
     events = inbox.dropDuplicates(["event_id"])
     is_msg = code_key(F.col("event_type")) == config.INBOX_MESSAGE_EVENT.lower()
     msgs = events.filter(is_msg).withColumn("msg_key", message_meta_id()).withColumn("box_key", F.lower("box_id"))
     others = events.filter(~is_msg | F.col("event_type").isNull())
-    bodies = newest_good_bodies(decoded)
+    if bodies is None:
+        bodies = newest_good_bodies(decoded)
     joined = msgs.join(bodies, ["box_key", "msg_key"], "left").withColumn(
         "document_xml", F.coalesce("fetched_xml", "document_xml")
     )

@@ -55,10 +55,15 @@ class InboxRun:
     def decoded(self) -> DataFrame:
         return ingest.decode_bodies(self.t.responses)
 
+    @cached_property
+    def bodies(self) -> DataFrame:
+        """Newest decoded body per (mailbox, message); shared by both uses of the inbox."""
+        return self._keep(ingest.newest_good_bodies(self.decoded))
+
     @cached_property
     def attached(self) -> DataFrame:
         """The inbox, one row per event, with fetched documents attached."""
-        return ingest.attach_bodies(self.t.inbox, self.decoded, self.cfg)
+        return ingest.attach_bodies(self.t.inbox, None, self.cfg, bodies=self.bodies)
 
     @cached_property
     def body_keys(self) -> DataFrame:
