@@ -239,7 +239,8 @@ def response_latency_quantiles(headers: DataFrame, event_ts: DataFrame, sent_mes
     links = links.filter(id_key(F.col("doc_type")) == purchase_order_type.lower())
     heads = headers.select("event_id", F.lit("ORDRSP").alias("document_type"), "origin_number", "origin_date", "sender")
     m = matching.document_orders(heads.drop("sender"), links).filter(F.col("n_orders") == 1)
-    j = m.select("event_id", "order_id").join(heads.select("event_id", "sender"), "event_id").join(event_ts, "event_id")
+    timed = event_ts.filter(F.col("event_ts").isNotNull())
+    j = m.select("event_id", "order_id").join(heads.select("event_id", "sender"), "event_id").join(timed, "event_id")
     firsts = j.groupBy("order_id").agg(F.min_by(F.struct("sender", "event_ts"), F.struct("event_ts", "event_id")).alias("f"))
     po = purchase_orders.select("order_id", local_to_instant(F.col("order_date"), buyer_offset_hours).alias("placed"))
     lat = firsts.join(po, "order_id").select(
