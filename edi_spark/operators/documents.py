@@ -56,10 +56,15 @@ def event_meta(events: DataFrame) -> DataFrame:
 
 
 def parse_documents(events: DataFrame, doc_col: str = "document_xml") -> DataFrame:
-    """Adds ``doc`` (the parsed document), ``root`` and ``well_formed``."""
+    """Adds ``doc`` (the parsed document), ``root`` and ``well_formed``.
+
+    The parse sits behind ``explode(array(...))``: a generator is never
+    inlined into later filters and projections, so each document is parsed
+    once however many fields are read from it.
+    """
     text = F.col(doc_col)
     return (
-        events.withColumn("doc", F.when(text.isNotNull(), parse_document(text)))
+        events.withColumn("doc", F.explode(F.array(F.when(text.isNotNull(), parse_document(text)))))
         .withColumn("root", root_name(text))
         .withColumn("well_formed", is_well_formed(text, F.col("doc")))
     )
