@@ -225,6 +225,16 @@ def attach_bodies(inbox: DataFrame, decoded: DataFrame | None, cfg: EdiConfig =
     return joined.select(*cols).unionByName(others.select(*cols))
 
 
+def newly_attached_ids(inbox: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Event ids whose stored document a landed body replaces (see ``attach_bodies``)."""
+    is_msg = code_key(F.col("event_type")) == config.INBOX_MESSAGE_EVENT.lower()
+    msgs = inbox.filter(is_msg).select(
+        "event_id", "document_xml", message_meta_id().alias("msg_key"), F.lower("box_id").alias("box_key")
+    )
+    j = msgs.join(bodies, ["box_key", "msg_key"], "inner")
+    return j.filter(~F.col("fetched_xml").eqNullSafe(F.col("document_xml"))).select("event_id").distinct()
+
+
 def plan_body_fetches(inbox: DataFrame, responses: DataFrame, cfg: EdiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bodies still to fetch: pending supported messages with no document and no good body."""
     meta = F.from_json(

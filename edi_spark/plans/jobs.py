@@ -42,14 +42,18 @@ def ingest_batch(store: StateStore, batch_id: int, responses: DataFrame, cfg: Ed
 
 def _process_commit(store: StateStore, batch_id: int, run: InboxRun, extra_snapshots: dict | None = None,
                     extra_appends: dict | None = None) -> bool:
+    """Publish a run: changed rows of the mutable tables as upserts, log rows as appends.
+
+    A run's write is proportional to what it changed, not to the size of the
+    inbox or of the order tables.
+    """
     errors = effects.new_errors(run.errors, store.log("errors"))
-    snapshots = {
-        "inbox": run.inbox_next,
-        "order_lines": run.order_lines_next,
-        "purchase_orders": run.purchase_orders_next,
-        "sent_messages": run.sent_messages_next,
+    upserts = {
+        "inbox": run.inbox_changes,
+        "order_lines": run.order_lines_changes,
+        "purchase_orders": run.purchase_orders_changes,
+        "sent_messages": run.sent_messages_changes,
     }
-    snapshots.update(extra_snapshots or {})
     appends = {
         "outcomes": run.outcome_table().withColumn("batch_id", F.lit(batch_id).cast("long")),
         "errors": errors,
@@ -60,7 +64,7 @@ def _process_commit(store: StateStore, batch_id: int, run: InboxRun, extra_snaps
     }
     appends.update(extra_appends or {})
     try:
-        return store.commit(batch_id, snapshots, appends)
+        return store.commit(batch_id, extra_snapshots or {}, appends, upserts)
     finally:
         run.release()
 
@@ -99,7 +103,7 @@ def ingest_and_process_batch(store: StateStore, batch_id: int, responses: DataFr
     return _process_commit(
         store, batch_id, run,
         extra_snapshots={"boxes": ing.boxes_next},
-        extra_appends={"quarantine": ing.quarantine, "responses": responses},
+        extra_appends={"quarantine": ing.quarantine, "responses": responses, "inbox": ing.new_events},
     )
 
 

@@ -321,3 +321,34 @@ class InboxRun:
     @cached_property
     def inbox_next(self) -> DataFrame:
         return effects.mark_processed(self.attached, self.outcomes)
+
+    # ------------------------------------------- changed rows, for upserts
+
+    @cached_property
+    def inbox_changes(self) -> DataFrame:
+        """Inbox rows this run changed: newly processed, or given a new document."""
+        done = self.outcomes.filter("is_processed").select("event_id")
+        ids = done.unionByName(ingest.newly_attached_ids(self.t.inbox, self.bodies)).distinct()
+        return self.inbox_next.join(ids, "event_id", "left_semi")
+
+    @cached_property
+    def order_lines_changes(self) -> DataFrame:
+        """Order lines an applied change overwrote."""
+        hit = self.applied_changes.select("line_id").distinct()
+        return self.order_lines_next.join(hit, "line_id", "left_semi")
+
+    @cached_property
+    def purchase_orders_changes(self) -> DataFrame:
+        """Orders whose status an event of the run set."""
+        touched = (
+            self.outcomes.filter(F.col("outcome").isin(*effects.STATUS_OUTCOMES) & F.col("doc_id").isNotNull())
+            .select(F.col("doc_id").alias("order_id")).distinct()
+        )
+        return self.purchase_orders_next.join(touched, "order_id", "left_semi")
+
+    @cached_property
+    def sent_messages_changes(self) -> DataFrame:
+        """Order links the run cut."""
+        changed = self.outcomes.filter(F.col("outcome") == "changed").select(F.col("doc_id").alias("doc_id")).distinct()
+        cut = self.t.sent_messages.join(changed, "doc_id", "left_semi").select("msg_id")
+        return self.sent_messages_next.join(cut, "msg_id", "left_semi")

@@ -8,9 +8,14 @@ not at all; a crash before the marker leaves the previous state in force,
 and a rerun writes a fresh attempt.  Replaying a committed batch is a no-op.
 Nothing is ever deleted.
 
-A table is either replaced (a *snapshot*) or extended (an *append*) by a
-batch.  Its current content is the newest snapshot (or the starting table)
-plus every append committed after it.
+A batch replaces a table (a *snapshot*), extends it (an *append*) or
+replaces some of its rows by key (an *upsert*).  A table's current content
+is the newest snapshot (or the starting table), plus every append committed
+after it, with rows replaced by the newest upsert of their key.  Upserts
+keep a run's write proportional to what it changed: the merge on read is an
+anti join of the large base against the (small) set of upserted keys, which
+adaptive execution broadcasts, so the base is scanned but never shuffled or
+rewritten.  Writing a snapshot (a compaction) folds the upserts back in.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edi_spark import schemas
 from edi_spark.sources.tables import Tables, read_table
@@ -28,6 +34,15 @@ from edi_spark.sources.tables import Tables, read_table
 _BATCH = re.compile(r"^batch=(\d+)$")
 MARKER = "_COMMITTED"
 
+# Key of each table that batches may upsert.
+UPSERT_KEYS = {
+    "inbox": "event_id",
+    "order_lines": "line_id",
+    "purchase_orders": "order_id",
+    "sent_messages": "msg_id",
+    "boxes": "box_id",
+}
+
 
 def _all_schemas() -> dict:
     out = dict(schemas.TABLES)
@@ -121,30 +136,49 @@ class StateStore:
         ids = [b for b in self.committed() if as_of is None or b <= as_of]
         start: DataFrame | None = None
         appends: list[DataFrame] = []
+        upserts: list[DataFrame] = []
         for b in reversed(ids):
             parts = self._parts(b)
             d = self._attempt_dir(b)
             if name in parts:
-                # A snapshot already holds what its own batch appended.
+                # A snapshot already holds what its own batch appended or upserted.
                 start = self.spark.read.schema(schema).parquet(f"{d}/{name}")
                 break
             if f"{name}.append" in parts:
                 appends.append(self.spark.read.schema(schema).parquet(f"{d}/{name}.append"))
+            if f"{name}.upsert" in parts:
+                up = self.spark.read.schema(schema).parquet(f"{d}/{name}.upsert")
+                upserts.append(up.withColumn("_batch", F.lit(b)))
         if start is None and self.base is not None and name in schemas.TABLES and name not in self.base_excludes:
             start = read_table(self.spark, self.base, name)
         frames = ([start] if start is not None else []) + list(reversed(appends))
-        if not frames:
+        if not frames and not upserts:
             return None
-        return reduce(lambda a, b: a.unionByName(b), frames)
+        if not upserts:
+            return reduce(lambda a, b: a.unionByName(b), frames)
+        key = UPSERT_KEYS[name]
+        cols = [f.name for f in schema]
+        newest = (
+            reduce(lambda a, b: a.unionByName(b), upserts)
+            .groupBy(key)
+            .agg(F.max_by(F.struct(*[c for c in cols if c != key]), F.col("_batch")).alias("_row"))
+            .select(key, "_row.*")
+            .select(*cols)
+        )
+        if not frames:
+            return newest
+        base = reduce(lambda a, b: a.unionByName(b), frames)
+        kept = base.join(newest.select(key), key, "left_anti")
+        return kept.unionByName(newest)
 
     def read_batch(self, name: str, batch_id: int) -> DataFrame | None:
-        """Only what one committed batch wrote for a table (its snapshot or append)."""
+        """Only what one committed batch wrote for a table (its snapshot, append or upsert)."""
         if not self.is_committed(batch_id):
             return None
         schema = _all_schemas()[name]
         d = self._attempt_dir(batch_id)
         parts = self._parts(batch_id)
-        for part in (name, f"{name}.append"):
+        for part in (name, f"{name}.append", f"{name}.upsert"):
             if part in parts:
                 return self.spark.read.schema(schema).parquet(f"{d}/{part}")
         return None
@@ -165,7 +199,8 @@ class StateStore:
             df = self.spark.createDataFrame([], _all_schemas()[name])
         return df
 
-    def commit(self, batch_id: int, snapshots: dict[str, DataFrame], appends: dict[str, DataFrame]) -> bool:
+    def commit(self, batch_id: int, snapshots: dict[str, DataFrame], appends: dict[str, DataFrame],
+               upserts: dict[str, DataFrame] | None = None) -> bool:
         """Write and publish one batch; returns False when it was already committed."""
         if self.is_committed(batch_id):
             return False
@@ -175,5 +210,9 @@ class StateStore:
             df.write.mode("errorifexists").parquet(f"{d}/{name}")
         for name, df in appends.items():
             df.write.mode("errorifexists").parquet(f"{d}/{name}.append")
+        for name, df in (upserts or {}).items():
+            if name not in UPSERT_KEYS:
+                raise ValueError(f"table {name} has no upsert key")
+            df.write.mode("errorifexists").parquet(f"{d}/{name}.upsert")
         self.fs.write_text(f"{self._batch_dir(batch_id)}/{MARKER}", attempt)
         return True

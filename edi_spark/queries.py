@@ -35,10 +35,17 @@ def _processed(spark: SparkSession, path: str, label: str = "process") -> StateS
 
 
 def _published(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A log table's rows appended by one processing job."""
     store = _processed(spark, path)
     return store.read_batch(table, 1)
 
 
+def _table_after(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A mutable table as it stands after one processing job."""
+    store = _processed(spark, path)
+    return store.read(table)
+
+
 # ------------------------------------------------------------------ polling
 
 
@@ -260,22 +267,22 @@ def changed_lines_of(run: InboxRun) -> DataFrame:
 
 def merge_lines(spark: SparkSession, path: str) -> DataFrame:
     """Order lines after the run, as the processing job wrote them."""
-    return _published(spark, path, "order_lines")
+    return _table_after(spark, path, "order_lines")
 
 
 def transition_orders(spark: SparkSession, path: str) -> DataFrame:
     """Purchase orders after the run, as the processing job wrote them."""
-    return _published(spark, path, "purchase_orders")
+    return _table_after(spark, path, "purchase_orders")
 
 
 def unlink_changed_orders(spark: SparkSession, path: str) -> DataFrame:
     """Order links after the run, as the processing job wrote them."""
-    return _published(spark, path, "sent_messages")
+    return _table_after(spark, path, "sent_messages")
 
 
 def mark_processed(spark: SparkSession, path: str) -> DataFrame:
     """The inbox after the run, as the processing job wrote it."""
-    return _published(spark, path, "inbox")
+    return _table_after(spark, path, "inbox").dropDuplicates(["event_id"])
 
 
 def create_receipts(spark: SparkSession, path: str) -> DataFrame:
