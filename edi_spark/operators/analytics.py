@@ -107,10 +107,13 @@ def duplicate_events(inbox: DataFrame, shredded: DataFrame) -> DataFrame:
 def late_events(inbox: DataFrame, shredded: DataFrame, first_copies: DataFrame) -> DataFrame:
     """New events that landed after later-dated events of the same mailbox.
 
-    The watermark is a running maximum over pages, not over events: event
-    times are first reduced to one maximum per (mailbox, page), the running
-    maximum is taken over those page rows, and events are joined back to
-    their page.  Only page-level rows pass through the per-mailbox window.
+    The watermark of a page is the running maximum event time over the
+    mailbox's earlier pages (and its stored events).  It is built in three
+    levels so that no window holds a whole mailbox: event times are reduced
+    to one maximum per page; pages are grouped by the UTC hour they landed
+    in, and a window per mailbox runs over hours (bounded by the time span,
+    not by traffic); a window per (mailbox, hour) runs over that hour's pages
+    (bounded by the polling rate).  Events are then joined back to their page.
     """
     new = first_copies.join(inbox.select("event_id").distinct(), "event_id", "left_anti")
     considered = (
@@ -125,10 +128,23 @@ def late_events(inbox: DataFrame, shredded: DataFrame, first_copies: DataFrame)
                      parse_instant(F.get_json_object("event_json", "$.EventDateTime")).alias("ts"))
         .groupBy("box_key").agg(F.max("ts").alias("stored_max"))
     )
-    pages = considered.groupBy("box_key", "fetched_at", "response_id").agg(F.max("event_ts").alias("page_max"))
-    w = Window.partitionBy("box_key").orderBy("fetched_at", "response_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = pages.withColumn("prior_max", F.max("page_max").over(w)).join(stored, "box_key", "left")
-    wm = F.greatest(F.col("prior_max"), F.col("stored_max"))
+    pages = (
+        considered.groupBy("box_key", "fetched_at", "response_id").agg(F.max("event_ts").alias("page_max"))
+        .withColumn("hour", utc_hour_start(F.col("fetched_at")))
+    )
+    hours = pages.groupBy("box_key", "hour").agg(F.max("page_max").alias("hour_max"))
+    by_hour = Window.partitionBy("box_key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumn("before_hour", F.max("hour_max").over(by_hour)).drop("hour_max")
+    in_hour = (
+        Window.partitionBy("box_key", "hour").orderBy("fetched_at", "response_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    marks = (
+        pages.withColumn("before_in_hour", F.max("page_max").over(in_hour))
+        .join(hours, ["box_key", "hour"])
+        .join(stored, "box_key", "left")
+    )
+    wm = F.greatest(F.col("before_hour"), F.col("before_in_hour"), F.col("stored_max"))
     j = considered.join(marks.select("box_key", "response_id", wm.alias("watermark_ts")), ["box_key", "response_id"])
     late = j.filter(F.col("event_ts") < F.col("watermark_ts"))
     secs = F.floor((F.unix_micros("watermark_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000)).cast("bigint")
