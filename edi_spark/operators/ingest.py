@@ -195,12 +195,32 @@ def message_meta_id() -> Column:
     return F.get_json_object(F.col("event_json"), "$.EventContent.InboxMessageMeta.MessageId")
 
 
+def good_bodies(decoded: DataFrame) -> DataFrame:
+    """Bodies that decoded, keyed by (lower-cased mailbox, message)."""
+    return decoded.filter(F.col("bad_reason").isNull()).select(
+        F.lower("box_id").alias("box_key"), F.col("message_id").alias("msg_key"), "fetched_at", "response_id",
+        "document_xml",
+    )
+
+
+def newest_bodies(bodies: DataFrame) -> DataFrame:
+    """Per (mailbox, message), the newest of the given good bodies."""
+    return bodies.groupBy("box_key", "msg_key").agg(
+        F.max_by("document_xml", F.struct("fetched_at", "response_id")).alias("fetched_xml")
+    )
+
+
 def newest_good_bodies(decoded: DataFrame) -> DataFrame:
     """Per (mailbox, message), the newest body that decoded."""
+    return newest_bodies(good_bodies(decoded))
+
+
+def body_response_keys(responses: DataFrame) -> DataFrame:
+    """(mailbox, message) pairs that have a status-200 body response."""
     return (
-        decoded.filter(F.col("bad_reason").isNull())
-        .groupBy(F.lower("box_id").alias("box_key"), F.col("message_id").alias("msg_key"))
-        .agg(F.max_by("document_xml", F.struct("fetched_at", "response_id")).alias("fetched_xml"))
+        responses.filter((F.col("kind") == "body") & (F.col("http_status") == 200))
+        .select(F.lower("box_id").alias("box_key"), F.col("message_id").alias("msg_key"))
+        .distinct()
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edi_spark.config import DEFAULT_CONFIG, EdiConfig
-from edi_spark.operators import effects
+from edi_spark.operators import effects, ingest
 from edi_spark.plans.ingest import IngestRun
 from edi_spark.plans.materialize import checkpoint_root
 from edi_spark.plans.process import OUTCOME_COLUMNS, InboxRun
@@ -87,24 +87,33 @@ def ingest_and_process_batch(store: StateStore, batch_id: int, responses: DataFr
                              cfg: EdiConfig = DEFAULT_CONFIG) -> bool:
     """One micro-batch of the stream: ingest its pages, then process the inbox, as one batch.
 
-    Landed responses are kept in the state, so bodies that arrive in a later
-    batch than their event are still found.
+    Raw responses are not kept.  The state keeps what later batches need from
+    them: the decoded good bodies (so a body that lands before its event is
+    still found) and the keys of status-200 body responses.  Each body is
+    decoded once, in the batch it lands in.
     """
     if store.is_committed(batch_id):
         return False
     before = store.tables()
     if "boxes" not in before.overrides or "inbox" not in before.overrides:
         raise ValueError("the state has no starting inbox and boxes")
-    ing = IngestRun(before.replace(responses=responses), cfg)
-    landed = store.read("responses")
-    all_responses = responses if landed is None else landed.unionByName(responses)
-    tables = before.replace(inbox=ing.inbox_next, boxes=ing.boxes_next, responses=all_responses)
-    run = InboxRun(tables, cfg)
-    return _process_commit(
-        store, batch_id, run,
-        extra_snapshots={"boxes": ing.boxes_next},
-        extra_appends={"quarantine": ing.quarantine, "responses": responses, "inbox": ing.new_events},
-    )
+    batch = responses.persist()
+    try:
+        ing = IngestRun(before.replace(responses=batch), cfg)
+        new_bodies = ingest.good_bodies(ingest.decode_bodies(batch))
+        new_keys = ingest.body_response_keys(batch)
+        bodies = store.log("landed_bodies").unionByName(new_bodies)
+        keys = store.log("body_keys").unionByName(new_keys)
+        tables = before.replace(inbox=ing.inbox_next, boxes=ing.boxes_next, responses=batch)
+        run = InboxRun(tables, cfg, landed_bodies=bodies, body_keys=keys)
+        return _process_commit(
+            store, batch_id, run,
+            extra_snapshots={"boxes": ing.boxes_next},
+            extra_appends={"quarantine": ing.quarantine, "inbox": ing.new_events,
+                           "landed_bodies": new_bodies, "body_keys": new_keys},
+        )
+    finally:
+        batch.unpersist()
 
 
 def outcomes_of(store: StateStore, batch_id: int | None = None) -> DataFrame:

@@ -31,10 +31,15 @@ OUTCOME_COLUMNS = ("event_id", "box_id", "event_ts", "outcome", "doc_type", "doc
 class InboxRun:
     """All intermediates and effects of one ``process_inbox`` run."""
 
-    def __init__(self, tables: Tables, cfg: EdiConfig = DEFAULT_CONFIG, persist: bool = True):
+    def __init__(self, tables: Tables, cfg: EdiConfig = DEFAULT_CONFIG, persist: bool = True,
+                 landed_bodies: DataFrame | None = None, body_keys: DataFrame | None = None):
+        """``landed_bodies`` and ``body_keys`` may replace what is derived from ``responses``:
+        a stream keeps them in its state instead of every raw response."""
         self.t = tables
         self.cfg = cfg
         self.persist = persist
+        self._landed_bodies = landed_bodies
+        self._body_keys = body_keys
         self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -58,6 +63,8 @@ class InboxRun:
     @cached_property
     def bodies(self) -> DataFrame:
         """Newest decoded body per (mailbox, message); shared by both uses of the inbox."""
+        if self._landed_bodies is not None:
+            return self._keep(ingest.newest_bodies(self._landed_bodies))
         return self._keep(ingest.newest_good_bodies(self.decoded))
 
     @cached_property
@@ -68,13 +75,8 @@ class InboxRun:
     @cached_property
     def body_keys(self) -> DataFrame:
         """(mailbox, message) pairs that have a status-200 body response."""
-        r = self.t.responses
-        return (
-            r.filter((F.col("kind") == "body") & (F.col("http_status") == 200))
-            .select(F.lower("box_id").alias("box_key"), F.col("message_id").alias("msg_key"))
-            .distinct()
-            .withColumn("has_body_response", F.lit(True))
-        )
+        keys = self._body_keys if self._body_keys is not None else ingest.body_response_keys(self.t.responses)
+        return keys.distinct().withColumn("has_body_response", F.lit(True))
 
     @cached_property
     def events(self) -> DataFrame:

@@ -183,6 +183,21 @@ OUTCOMES = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+# Decoded message bodies kept by a stream, one row per good body response.
+LANDED_BODIES = T.StructType([
+    T.StructField("box_key", S),
+    T.StructField("msg_key", S),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("response_id", S),
+    T.StructField("document_xml", S),
+])
+
+# (mailbox, message) pairs that had a status-200 body response.
+BODY_KEYS = T.StructType([
+    T.StructField("box_key", S),
+    T.StructField("msg_key", S),
+])
+
 EVENT_COUNTS = T.StructType([
     T.StructField("event_type", S),
     T.StructField("window_start", T.TimestampType()),
@@ -198,6 +213,8 @@ LOG_TABLES = {
     "quarantine": QUARANTINE,
     "outcomes": OUTCOMES,
     "event_counts": EVENT_COUNTS,
+    "landed_bodies": LANDED_BODIES,
+    "body_keys": BODY_KEYS,
 }
 
 # ---------------------------------------------------------------- payloads

@@ -71,3 +71,28 @@ def test_stream_event_counts_equal_batch_counts(spark, sf0001):
         .groupBy("event_type", utc_hour_start(F.col("ts")).alias("window_start")).agg(F.count("*").alias("events"))
     )
     assert sorted(got.collect()) == sorted(exp.collect())
+
+
+def test_stream_inbox_over_several_batches_and_a_restart(spark, sf0001, tmp_path):
+    parts = str(tmp_path / "parts")
+    _split_responses(spark, sf0001, parts)
+    landing = str(tmp_path / "landing")
+    store = StateStore(spark, str(tmp_path / "state"), base=sf0001, base_excludes=("responses",))
+    ck = str(tmp_path / "ck")
+    _land(landing, spark, parts, 1)
+    streams.start_inbox_stream(spark, landing, store, ck, max_files_per_trigger=1).awaitTermination()
+    _land(landing, spark, parts, 2)
+    _land(landing, spark, parts, 3)
+    streams.start_inbox_stream(spark, landing, store, ck, max_files_per_trigger=1).awaitTermination()
+    assert len(store.committed()) == 3
+    final = streams.final_inbox_flags(store)
+    expected_ids = IngestRun(load_tables(spark, sf0001)).inbox_next.select("event_id").distinct()
+    assert sorted(final.select("event_id").collect()) == sorted(expected_ids.collect())
+    outcomes = store.log("outcomes")
+    successes = outcomes.filter("is_processed").groupBy("event_id").count()
+    assert successes.filter(F.col("count") > 1).count() == 0
+    errors = store.log("errors")
+    assert errors.count() == errors.select("event_id", "code", "line_pos").distinct().count()
+    flags = {r.event_id: r.is_processed for r in final.collect()}
+    for r in outcomes.filter("is_processed").select("event_id").collect():
+        assert flags[r.event_id]
