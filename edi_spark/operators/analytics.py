@@ -295,3 +295,38 @@ def vat_consistency_check(lines: DataFrame) -> DataFrame:
     )
 
 
+
+
+def unanswered_orders(purchase_orders: DataFrame, sent_messages: DataFrame, headers: DataFrame,
+                      event_ts: DataFrame, sent_status: int = 5, buyer_offset_hours: int = 3,
+                      purchase_order_type: str = "tp_StoreRequests") -> DataFrame:
+    """Sent purchase orders that no order response has answered yet, with their age.
+
+    A response answers an order when it matches it by number and calendar date
+    among the order's links, current or cut.  Age is measured in hours from
+    the order's local date-time (a fixed UTC offset) to the latest event time
+    seen in the inbox, so the report is reproducible from the tables alone.
+    """
+    from edi_spark.operators import matching
+
+    links = sent_messages.select(
+        "doc_name", "doc_date", "doc_type", F.coalesce("doc_id", "original_doc_id").alias("doc_id"),
+    ).filter(F.col("doc_id").isNotNull() & (id_key(F.col("doc_type")) == purchase_order_type.lower()))
+    heads = headers.select("event_id", F.lit("ORDRSP").alias("document_type"), "origin_number", "origin_date")
+    answered = matching.document_orders(heads, links).filter(F.col("n_orders") == 1).select("order_id").distinct()
+    n_links = links.groupBy(F.col("doc_id").alias("order_id")).agg(F.count("*").cast("int").alias("n_links"))
+    as_of = F.broadcast(event_ts.agg(F.max("event_ts").alias("as_of")))
+    placed = local_to_instant(F.col("order_date"), buyer_offset_hours)
+    age = (F.unix_micros("as_of") - F.unix_micros("placed")) / F.lit(3_600_000_000.0)
+    return (
+        purchase_orders.filter(F.col("status_id") == sent_status)
+        .join(answered, "order_id", "left_anti")
+        .join(n_links, "order_id", "left")
+        .crossJoin(as_of)
+        .withColumn("placed", placed)
+        .select(
+            "order_id", "order_name", "order_date",
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            age.alias("age_hours"),
+        )
+    )

@@ -377,6 +377,15 @@ def response_latency_quantiles(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def unanswered_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Sent purchase orders with no order response yet, and how long they have waited."""
+    t, docs = _history(spark, path)
+    return analytics.unanswered_orders(
+        t.purchase_orders, t.sent_messages, documents.ordrsp_headers(docs), docs.select("event_ts"),
+        purchase_order_type=DEFAULT_CONFIG.purchase_order_type,
+    )
+
+
 def pending_backlog(spark: SparkSession, path: str) -> DataFrame:
     """Per mailbox: pending events, documents, stored bodies and the oldest."""
     return analytics.pending_backlog(routing.pending_events(load_tables(spark, path).inbox))

@@ -208,3 +208,24 @@ def test_response_latency_quantiles_are_observed_values(spark, sf001):
     assert got
     for r in got:
         assert r.n >= 1 and r.p50 <= r.p90
+
+
+def test_unanswered_orders(spark):
+    from datetime import datetime
+
+    from edi_spark.operators import analytics, documents
+    from tests import builders as b
+
+    # Made-up orders: PO-1 is answered by a response, PO-2 is sent and unanswered, PO-3 is a draft.
+    orders = [("PO-1-ID", "PO-1", datetime(2024, 1, 1), 5), ("PO-2-ID", "PO-2", datetime(2024, 1, 1, 3), 5),
+              ("PO-3-ID", "PO-3", datetime(2024, 1, 1), 1)]
+    links = [("out-1", None, "tp_StoreRequests", "PO-1", datetime(2024, 1, 1), "PO-1-ID"),
+             ("out-2", "PO-2-ID", "tp_StoreRequests", "PO-2", datetime(2024, 1, 1, 3), None)]
+    t = b.tables(spark, b.inbox_rows([b.event("e1", ts="2024-01-02T09:00:00Z")], {"e1": b.ordrsp("e1")}),
+                 links=links, orders=orders)
+    docs = documents.parse_documents(documents.add_event_meta(t.inbox))
+    got = analytics.unanswered_orders(t.purchase_orders, t.sent_messages, documents.ordrsp_headers(docs),
+                                      docs.select("event_ts")).collect()
+    assert [(r.order_id, r.n_links) for r in got] == [("PO-2-ID", 1)]
+    # 2024-01-01 03:00 at UTC+3 is 00:00 UTC; the latest event is 2024-01-02 09:00 UTC.
+    assert got[0].age_hours == 33.0
