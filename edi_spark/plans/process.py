@@ -153,7 +153,8 @@ class InboxRun:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return matching.line_candidates(self.changed_lines_in, self.t.order_lines, self.t.settings)
+        """Matched order line per response line; read by four later frames, so it is cut once."""
+        return self._keep(matching.line_candidates(self.changed_lines_in, self.t.order_lines, self.t.settings))
 
     @cached_property
     def match_lines(self) -> DataFrame:
