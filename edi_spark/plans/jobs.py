@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from edi_spark.config import DEFAULT_CONFIG, EdiConfig
 from edi_spark.operators import effects, ingest
 from edi_spark.plans.ingest import IngestRun
-from edi_spark.plans.materialize import checkpoint_root
+from edi_spark.plans.materialize import checkpoint_root, materialize
 from edi_spark.plans.process import OUTCOME_COLUMNS, InboxRun
 from edi_spark.plans.state import StateStore
 
@@ -100,7 +100,7 @@ def ingest_and_process_batch(store: StateStore, batch_id: int, responses: DataFr
     batch = responses.persist()
     try:
         ing = IngestRun(before.replace(responses=batch), cfg)
-        new_bodies = ingest.good_bodies(ingest.decode_bodies(batch))
+        new_bodies = materialize(ingest.good_bodies(ingest.decode_bodies(batch)))
         new_keys = ingest.body_response_keys(batch)
         bodies = store.log("landed_bodies").unionByName(new_bodies)
         keys = store.log("body_keys").unionByName(new_keys)
