@@ -123,3 +123,20 @@ def outcomes_of(store: StateStore, batch_id: int | None = None) -> DataFrame:
     if df is None:
         return store.log("outcomes").limit(0)
     return df.select(*OUTCOME_COLUMNS)
+
+
+def compact_batch(store: StateStore, batch_id: int, tables: tuple[str, ...] = ("inbox", "order_lines",
+                  "purchase_orders", "sent_messages", "boxes")) -> bool:
+    """Fold upserts and appends into fresh snapshots, one row per key.
+
+    Reads after a compaction scan one snapshot per table instead of merging
+    every upsert since the last one.  The old batches stay as they are.
+    """
+    from edi_spark.plans.state import UPSERT_KEYS
+
+    snapshots = {}
+    for name in tables:
+        df = store.read(name)
+        if df is not None:
+            snapshots[name] = df.dropDuplicates([UPSERT_KEYS[name]])
+    return store.commit(batch_id, snapshots, {})

@@ -44,3 +44,18 @@ def test_uncommitted_attempt_is_invisible(spark, tmp_path):
     assert store.tables().purchase_orders.first().status_id == 5
     assert jobs.process_batch(store, 1)
     assert store.read("purchase_orders").first().status_id == 11
+
+
+def test_compaction_keeps_the_merged_tables(spark, tmp_path):
+    events = [b.event("e1"), b.event("e2", doc_type="DESADV", ts="2024-01-02T11:00:00Z")]
+    # e2 names an unknown order, stays pending and keeps its two stored copies; e1 is upserted once.
+    docs = {"e1": b.ordrsp("e1", status="Accepted"), "e2": b.desadv("e2", origin="PO-404")}
+    t = b.tables(spark, b.inbox_rows(events + events, docs))
+    store = _store(spark, tmp_path, t)
+    assert jobs.process_batch(store, 1)
+    before = {name: sorted(store.read(name).dropDuplicates().collect()) for name in ("inbox", "order_lines", "purchase_orders")}
+    assert store.read("inbox").count() == 3
+    assert jobs.compact_batch(store, 2)
+    for name, rows in before.items():
+        assert sorted(store.read(name).collect()) == rows
+    assert store.read("inbox").count() == 2
