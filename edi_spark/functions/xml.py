@@ -14,6 +14,9 @@ _ROOT = (
     r"<([A-Za-z_:][-A-Za-z0-9_:.\x{B7}\x{C0}-\x{FFFF}]*)"
 )
 
+# After the root element closes, only white space, comments and processing instructions may follow.
+_CLEAN_TAIL = r"(?s)>(?:[ \t\r\n]+|<!--.*?-->|<\?.*?\?>)*$"
+
 # Surrounding white space inside elements and attributes is data, so it is kept.
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -34,10 +37,15 @@ def parse_document(c: Column) -> Column:
 
 
 def is_well_formed(doc_text: Column, parsed: Column) -> Column:
-    """True when the text has a root element and the XML parser accepted it."""
+    """True when the text has a root element, the XML parser accepted it, and no text trails it.
+
+    Spark's reader parses the first element and ignores what follows, so text
+    after the last tag is checked here; a second root element is not.
+    """
     return (
         doc_text.isNotNull()
         & root_name(doc_text).isNotNull()
+        & doc_text.rlike(_CLEAN_TAIL)
         & parsed.isNotNull()
         & parsed["_corrupt_record"].isNull()
     )

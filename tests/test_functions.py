@@ -65,3 +65,14 @@ def test_root_names(spark):
     vals = ['<?xml version="1.0"?><!-- c --><eDIMessage id="1"/>', "﻿<statusReport/>", "hello", None,
             "<!DOCTYPE x><ediMessage/>"]
     assert _one_col(spark, vals, xml.root_name) == ["eDIMessage", "statusReport", None, None, "ediMessage"]
+
+
+def test_well_formed_documents(spark):
+    from edi_spark.operators import documents
+
+    # Made-up documents: good ones, one cut off, one with text after the root, one that is not XML.
+    texts = ["<statusReport><reportItem/></statusReport>", '<?xml version="1.0"?><eDIMessage id="1"/>\n<!-- end -->\n',
+             "<eDIMessage><broken></eDIMessage>", "<eDIMessage/> trailing words", "not xml"]
+    df = spark.createDataFrame([(t,) for t in texts], "document_xml string")
+    got = [r.well_formed for r in documents.parse_documents(df).collect()]
+    assert got == [True, True, False, False, False]
