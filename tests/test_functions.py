@@ -76,3 +76,39 @@ def test_well_formed_documents(spark):
     df = spark.createDataFrame([(t,) for t in texts], "document_xml string")
     got = [r.well_formed for r in documents.parse_documents(df).collect()]
     assert got == [True, True, False, False, False]
+
+
+def _python_reason(text):
+    import json
+
+    if text is None or text.strip(" \t\n\r") == "":
+        return "empty"
+    try:
+        value = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except ValueError:
+        return "malformed"
+    return None if isinstance(value, dict) else "not_object"
+
+
+def test_json_reason_matches_a_strict_parser(spark):
+    import json
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    scalars = st.one_of(st.none(), st.booleans(), st.integers(-1000, 1000), st.text(max_size=5))
+    values = st.recursive(scalars, lambda c: st.one_of(st.lists(c, max_size=3),
+                                                       st.dictionaries(st.text(max_size=3), c, max_size=3)),
+                          max_leaves=6)
+    texts = st.builds(
+        lambda v, cut, tail: (json.dumps(v)[:cut] if cut is not None else json.dumps(v)) + tail,
+        values, st.one_of(st.none(), st.integers(0, 8)), st.sampled_from(["", " ", "\n", "]", ",0]", "}", " x", ",{}"]),
+    )
+
+    @settings(max_examples=1, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(batch=st.lists(texts, min_size=200, max_size=200))
+    def check(batch):
+        got = _one_col(spark, batch, json_payload_reason)
+        assert got == [_python_reason(t) for t in batch]
+
+    check()
