@@ -90,7 +90,9 @@ def ingest_and_process_batch(store: StateStore, batch_id: int, responses: DataFr
     Raw responses are not kept.  The state keeps what later batches need from
     them: the decoded good bodies (so a body that lands before its event is
     still found) and the keys of status-200 body responses.  Each body is
-    decoded once, in the batch it lands in.
+    decoded once, in the batch it lands in, and a batch reads back only the
+    logged bodies of its pending messages and of the messages it has new
+    bodies for.
     """
     if store.is_committed(batch_id):
         return False
@@ -102,7 +104,16 @@ def ingest_and_process_batch(store: StateStore, batch_id: int, responses: DataFr
         ing = IngestRun(before.replace(responses=batch), cfg)
         new_bodies = materialize(ingest.good_bodies(ingest.decode_bodies(batch)))
         new_keys = ingest.body_response_keys(batch)
-        bodies = store.log("landed_bodies").unionByName(new_bodies)
+        # Only bodies that can still matter are read back from the log: those of pending
+        # messages, and older copies of this batch's bodies (so the newest still wins).
+        pending_keys = (
+            ing.inbox_next.filter(~F.col("is_processed"))
+            .select(F.lower("box_id").alias("box_key"), ingest.message_meta_id().alias("msg_key"))
+            .filter(F.col("msg_key").isNotNull())
+        )
+        wanted = pending_keys.unionByName(new_bodies.select("box_key", "msg_key")).distinct()
+        earlier = store.log("landed_bodies").join(wanted, ["box_key", "msg_key"], "left_semi")
+        bodies = earlier.unionByName(new_bodies)
         keys = store.log("body_keys").unionByName(new_keys)
         tables = before.replace(inbox=ing.inbox_next, boxes=ing.boxes_next, responses=batch)
         run = InboxRun(tables, cfg, landed_bodies=bodies, body_keys=keys)
