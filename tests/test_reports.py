@@ -229,3 +229,37 @@ def test_unanswered_orders(spark):
     assert [(r.order_id, r.n_links) for r in got] == [("PO-2-ID", 1)]
     # 2024-01-01 03:00 at UTC+3 is 00:00 UTC; the latest event is 2024-01-02 09:00 UTC.
     assert got[0].age_hours == 33.0
+
+
+def test_partner_boxes(spark):
+    from edi_spark import schemas
+    from edi_spark.operators import documents, matching
+    from tests import builders as b
+
+    # Made-up partners: one mapped to two mailboxes (one row repeated), one with a null mailbox,
+    # one seen only as a document sender.
+    mapping = spark.createDataFrame(
+        [("p1", "4600000000017", "BOX-A "), ("p1", "4600000000017", "box-a"), ("p1", "4600000000017", "box-b"),
+         ("p2", "4600000000024", None)], schemas.PARTNER_MAPPING)
+    doc = b.ordrsp("e1").replace("<sender>0000000000017</sender>", "<sender> 4600000000031 </sender>")
+    t = b.tables(spark, b.inbox_rows([b.event("e1")], {"e1": doc}))
+    docs = documents.parse_documents(t.inbox)
+    got = sorted(tuple(r) for r in matching.partner_boxes(mapping, docs, "default-box").collect())
+    assert got == [("4600000000017", "box-a", False), ("4600000000017", "box-b", False),
+                   ("4600000000024", "default-box", True), ("4600000000031", "default-box", True)]
+
+
+def test_current_doc_status_takes_the_latest_entry(spark):
+    from datetime import datetime
+
+    from edi_spark import schemas
+    from edi_spark.operators import analytics
+
+    log = spark.createDataFrame([
+        ("e1", datetime(2024, 1, 1, 10), "PO-1", "tp_StoreRequests", "Accepted"),
+        ("e2", datetime(2024, 1, 1, 12), "PO-1", "tp_StoreRequests", "Goods receipt ND-1 created, dated 01.01.2024"),
+        ("e0", datetime(2024, 1, 1, 12), "PO-1", "tp_StoreRequests", "Rejected"),
+        ("e3", datetime(2024, 1, 1, 9), "PO-2", "tp_StoreRequests", "Delivered"),
+    ], schemas.STATUS_LOG)
+    got = {r.doc_id: (r.event_id, r.text, r.n_entries) for r in analytics.current_doc_status(log).collect()}
+    assert got == {"PO-1": ("e2", "Goods receipt ND-1 created, dated 01.01.2024", 3), "PO-2": ("e3", "Delivered", 1)}
