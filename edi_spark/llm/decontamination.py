@@ -58,19 +58,20 @@ def window_hits(docs: DataFrame, items: DataFrame, span: int) -> DataFrame:
 
     Both tables hold ``words``; ``items`` are the ids of the items with that window.
     """
-    grams = _kept(items, span).select(F.explode("kept.hash").alias("hash")).distinct()
+    # Outer explodes: for an inner one Spark would test each array beforehand and build it twice.
+    grams = _kept(items, span).select(F.explode_outer("kept.hash").alias("hash")).distinct()
     windows = (
         items.select("item_id", F.explode(F.transform(F.sequence(F.lit(0), F.size("words") - F.lit(span)), lambda i: F.array_join(F.slice("words", i + 1, span), " "))).alias("window"))
         .groupBy("window").agg(F.collect_set("item_id").alias("items"))
     )
-    kept = _kept(docs.where(F.size("words") >= span), span).select("doc_id", "words", F.explode("kept").alias("kept"))
+    kept = _kept(docs, span).select("doc_id", "words", F.explode_outer("kept").alias("kept"))
     around = ("doc_id", F.col("kept.hash").alias("hash"), _windows_around(span).alias("around"))
     if (items.agg(F.sum(F.size("words"))).first()[0] or 0) <= BROADCAST_WORDS:
         found = kept.join(F.broadcast(grams), F.col("kept.hash") == F.col("hash")).drop("hash").select(*around)
         windows = F.broadcast(windows)
     else:  # hits and their surroundings are shuffled, texts are not
         found = kept.select(*around).join(grams, "hash")
-    found = found.select("doc_id", F.explode("around").alias("place")).select("doc_id", "place.start", "place.window")
+    found = found.select("doc_id", F.explode_outer("around").alias("place")).select("doc_id", "place.start", "place.window")
     return found.join(windows, "window").select("doc_id", "start", (F.col("start") + span).alias("stop"), "items")
 
 

@@ -101,4 +101,4 @@ def add_quality(
     def scored(texts: pd.Series) -> pd.Series:
         return pd.Series(probability(weights, np.array([features(t) for t in texts]).reshape(-1, FEATURES)))
 
-    return docs.withColumn(name, F.pandas_udf(scored, "double", F.PandasUDFType.SCALAR)(F.col(text_col).cast("string")))
+    return docs.withColumn(name, F.pandas_udf(scored, "double")(F.col(text_col).cast("string")))

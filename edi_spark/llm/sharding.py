@@ -27,7 +27,10 @@ def place(bounds: list, value: Column) -> Column:
     """How many of the ascending ``bounds`` are at most ``value``, by binary search."""
     if not bounds:
         return F.lit(0)
-    table = F.array(*(F.struct(*map(F.lit, b)) if isinstance(b, tuple) else F.lit(b) for b in bounds))
+    if isinstance(bounds[0], tuple):
+        table = F.array(*(F.struct(*map(F.lit, b)) for b in bounds)).cast("array<struct<h: bigint, id: bigint>>")
+    else:
+        table = F.array(*map(F.lit, bounds))
     powers = [1 << i for i in reversed(range(len(bounds).bit_length()))]
     return F.aggregate(
         F.array(*map(F.lit, powers)), F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= value, at + step).otherwise(at)
@@ -118,7 +121,7 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", tex
     placed = materialize(placed.select("doc_id", "id", "h", "size", "text_crc32", "range", F.col("shard").cast("int").alias("shard")))
     earlier = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     firsts = placed.groupBy("shard", "range").agg(F.count("*").alias("n")).select("shard", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    place = F.row_number().over(Window.partitionBy("range", "shard").orderBy(*key)) - 1
+    number = F.row_number().over(Window.partitionBy("range", "shard").orderBy(*key)) - 1
     return placed.join(F.broadcast(firsts), ["shard", "range"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("first") + place).cast("long").alias("slot")
+        "doc_id", "size", "text_crc32", "shard", (F.col("first") + number).cast("long").alias("slot")
     )

@@ -239,4 +239,4 @@ def add_toxicity(
         for texts in batches:
             yield pd.Series(model.score(lexicon, texts))
 
-    return docs.withColumn(name, F.pandas_udf(scored, "double", F.PandasUDFType.SCALAR_ITER)(F.col(text_col).cast("string")))
+    return docs.withColumn(name, F.pandas_udf(scored, "double")(F.col(text_col).cast("string")))
