@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 
 #: Benchmark words up to which their side of a join is broadcast; beyond it Spark shuffles both.
 BROADCAST_WORDS = 200_000
+#: Bits that hold a position in a text, which is enough for 67 million words.
+POSITION_BITS = 26
 #: Everything but ASCII letters, digits and characters beyond ASCII parts words.
-NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
-    """Words of a text, with A to Z in lower case; null has none."""
-    lower = F.translate(F.coalesce(text.cast("string"), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.array_remove(F.split(lower, NOT_WORD), "")
+    """Words of a text as written; null has none."""
+    return F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), NOT_WORD), "")
+
+
+def _window(start: Column, span: int) -> Column:
+    """The ``span`` words from ``start`` as one text, with A to Z in lower case."""
+    return F.translate(F.array_join(F.slice("words", start + 1, span), " "), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def _gram(span: int) -> int:
@@ -30,27 +36,31 @@ def _gram(span: int) -> int:
 
 
 def _kept(table: DataFrame, span: int) -> DataFrame:
-    """Adds ``kept``: position and hash of the grams that winnowing keeps, for texts of ``span`` words or more."""
+    """Adds ``kept``: the grams that winnowing keeps, none for texts of fewer than ``span`` words.
+
+    Each is one number with the gram's hash above its position, so the least number of a run
+    has the least hash. The windows are compared as text later, so a short hash will do, and
+    so will Spark's fast lower case, which also joins words that differ beyond A to Z.
+    """
     gram = _gram(span)
     run = span - gram + 1
-    hashes = F.transform("words", lambda w: F.xxhash64(w))
     at = lambda name, i, n: [F.get(name, i + F.lit(j)) for j in range(n)]
-    count = lambda name, n: F.greatest(F.size(name) - F.lit(n), F.lit(-1))
-    upto = lambda name, n: F.when(F.size(name) >= n, F.sequence(F.lit(0), count(name, n))).otherwise(F.array().cast("array<int>"))
+    upto = lambda name, n: F.when(F.size(name) >= n, F.sequence(F.lit(0), F.greatest(F.size(name) - F.lit(n), F.lit(0)))).otherwise(F.array().cast("array<int>"))
+    named = lambda i: F.shiftleft(F.xxhash64(*at("hashes", i, gram)), POSITION_BITS).bitwiseOR(i.cast("long"))
     least = (lambda i: F.least(*at("grams", i, run))) if run > 1 else (lambda i: F.get("grams", i))
     return (
-        table.withColumn("hashes", hashes)
-        .withColumn("grams", F.transform(upto("hashes", gram), lambda i: F.struct(F.xxhash64(*at("hashes", i, gram)).alias("hash"), i.alias("at"))))
+        table.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(F.lower(w))))
+        .withColumn("grams", F.transform(upto("hashes", gram), named))
         .withColumn("kept", F.array_distinct(F.transform(upto("grams", run), least)))
         .drop("hashes", "grams")
     )
 
 
 def _windows_around(span: int) -> Column:
-    """The windows of ``words`` that hold the gram at ``kept.at``: start and text."""
-    back = span - _gram(span)
-    starts = F.sequence(F.greatest(F.col("kept.at") - F.lit(back), F.lit(0)), F.least(F.col("kept.at"), F.size("words") - F.lit(span)))
-    return F.transform(starts, lambda i: F.struct(i.alias("start"), F.array_join(F.slice("words", i + 1, span), " ").alias("window")))
+    """The windows of ``words`` that hold the gram ``kept``: start and text."""
+    back, at = span - _gram(span), F.col("kept").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
+    starts = F.sequence(F.greatest(at - F.lit(back), F.lit(0)), F.least(at, F.size("words") - F.lit(span)))
+    return F.transform(starts, lambda i: F.struct(i.alias("start"), _window(i, span).alias("window")))
 
 
 def window_hits(docs: DataFrame, items: DataFrame, span: int) -> DataFrame:
@@ -58,16 +68,17 @@ def window_hits(docs: DataFrame, items: DataFrame, span: int) -> DataFrame:
 
     Both tables hold ``words``; ``items`` are the ids of the items with that window.
     """
+    hashed = F.shiftright("kept", POSITION_BITS)
     # Outer explodes: for an inner one Spark would test each array beforehand and build it twice.
-    grams = _kept(items, span).select(F.explode_outer("kept.hash").alias("hash")).distinct()
+    grams = _kept(items, span).select(F.explode_outer("kept").alias("kept")).select(hashed.alias("hash")).distinct()
     windows = (
-        items.select("item_id", F.explode(F.transform(F.sequence(F.lit(0), F.size("words") - F.lit(span)), lambda i: F.array_join(F.slice("words", i + 1, span), " "))).alias("window"))
+        items.select("item_id", F.explode(F.transform(F.sequence(F.lit(0), F.size("words") - F.lit(span)), lambda i: _window(i, span))).alias("window"))
         .groupBy("window").agg(F.collect_set("item_id").alias("items"))
     )
     kept = _kept(docs, span).select("doc_id", "words", F.explode_outer("kept").alias("kept"))
-    around = ("doc_id", F.col("kept.hash").alias("hash"), _windows_around(span).alias("around"))
+    around = ("doc_id", hashed.alias("hash"), _windows_around(span).alias("around"))
     if (items.agg(F.sum(F.size("words"))).first()[0] or 0) <= BROADCAST_WORDS:
-        found = kept.join(F.broadcast(grams), F.col("kept.hash") == F.col("hash")).drop("hash").select(*around)
+        found = kept.join(F.broadcast(grams), hashed == F.col("hash")).drop("hash").select(*around)
         windows = F.broadcast(windows)
     else:  # hits and their surroundings are shuffled, texts are not
         found = kept.select(*around).join(grams, "hash")
