@@ -85,7 +85,7 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages that an earlier one holds."""
-    cut = remove_repeats(_table(spark, folder, "documents"))
+    cut = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

@@ -23,6 +23,7 @@ all documents reaches its shard once per task, not once per document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -223,6 +224,8 @@ def _sent(texts: list[bytes], ids: np.ndarray, shards: int, length: int) -> pd.D
     doc, start, size, hashes, content, shard = (x[order] for x in (doc, start, size, hashes, content, shard))
     first = _runs(content, hashes, shard)
     late = doc != doc[first][np.cumsum(first) - 1]
+    order = np.lexsort((start, doc, shard))  # neighbours then differ little and pack well
+    doc, start, size, hashes, content, shard, late = (x[order] for x in (doc, start, size, hashes, content, shard, late))
     edges = np.append(np.flatnonzero(_runs(shard)), len(shard))
     packed = (doc, start.astype(np.int32), size.astype(np.uint8), hashes.astype(np.uint32), np.where(late, 0, content), late)
     return pd.DataFrame(
@@ -265,6 +268,22 @@ def _sorted_out(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     })
 
 
+def _texts_sent(rows: list[tuple]) -> pd.DataFrame:
+    """One row per shard for stretches given as (shard, hash, document, start, text)."""
+    out, rows = [], sorted(rows)
+    for shard, some in groupby(rows, key=lambda x: x[0]):
+        _, hashes, docs, starts, texts = zip(*some)
+        sizes = np.array([len(t) for t in texts], np.uint8).tobytes()
+        out.append((shard, np.array((hashes, docs, starts), np.int64).tobytes(), sizes, pa.compress(b"".join(texts), codec="zstd", asbytes=True)))
+    return pd.DataFrame(out, columns=["shard", "places", "sizes", "texts"])
+
+
+def _texts_received(sizes: bytes, data: bytes) -> list[bytes]:
+    ends = np.cumsum(np.frombuffer(sizes, np.uint8), dtype=np.int64).tolist()
+    joined = pa.decompress(data, ends[-1], codec="zstd", asbytes=True)
+    return [joined[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """Byte spans that an earlier document holds: ``doc_id``, ``start``, ``end`` (exclusive).
 
@@ -272,8 +291,6 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id or text have none. Rows that repeat an id count as one document.
     """
     shards = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    docs = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts, ids, size = [], [], 0
@@ -289,27 +306,35 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield _sent(texts, np.array(ids), shards, length)
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, size = [], 0
         for batch in batches:
-            out = [
-                (x["hash"], i, x["start"], text[x["start"] : x["start"] + x["size"]])
-                for i, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"])
-                for x in wanted
-            ]
-            yield pd.DataFrame(out, columns=["hash", "doc_id", "start", "text"])
+            for i, text, wanted in zip(batch[id_col], batch["__text"], batch["__wanted"]):
+                if wanted is not None:
+                    rows += [(x["hash"] % shards, x["hash"], int(i), x["start"], text[x["start"] : x["start"] + x["size"]]) for x in wanted]
+                    size += len(text)
+            if size >= FLUSH_BYTES:
+                yield _texts_sent(rows)
+                rows, size = [], 0
+        yield _texts_sent(rows)
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
-        text, start = matched_strings(rows["text"].tolist(), rows["doc_id"].to_numpy(), rows["hash"].to_numpy(), length)
-        doc, start = rows["doc_id"].to_numpy()[text], rows["start"].to_numpy()[text] + start
-        return pd.DataFrame(dict(zip(("doc_id", "start", "end"), _merged(doc, start, np.full(len(doc), length)))))
-
-    sent = docs.mapInPandas(send, _STRETCHES).groupBy("shard")
+        hashes, docs, starts = np.concatenate([np.frombuffer(x, np.int64).reshape(3, -1) for x in rows["places"]], axis=1)
+        texts = [t for sizes, data in zip(rows["sizes"], rows["texts"]) for t in _texts_received(sizes, data)]
+        text, start = matched_strings(texts, docs, hashes, length)
+        return pd.DataFrame(dict(zip(("doc_id", "start", "end"), _merged(docs[text], starts[text] + start, np.full(len(text), length)))))
+
+    key, text = F.col(id_col).cast("long"), F.col(text_col).cast("binary")
+    long = docs.select(key.alias("doc_id"), text.alias("text")).where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
+    sent = long.mapInPandas(send, _STRETCHES).groupBy("shard")
     whole = sent.applyInPandas(lambda rows: _sorted_out(rows)[0], "doc_id long, start long, end long")
     partly = sent.applyInPandas(lambda rows: _sorted_out(rows)[1], "doc_id long, start int, size int, hash long")
-    wanted = partly.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "hash")).alias("wanted"))
+    wanted = partly.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_list(F.struct("start", "size", "hash")).alias("__wanted"))
+    # An outer join of all columns, like that of ``remove_repeats``: Spark then shuffles the documents once for both.
     return whole.union(
-        docs.join(wanted, "doc_id")
-        .mapInPandas(cut_out, "hash long, doc_id long, start long, text binary")
-        .groupBy((F.col("hash") % shards).alias("shard"))
+        docs.join(wanted, key == F.col("__id"), "left")
+        .withColumn("__text", F.when(F.col("__wanted").isNotNull(), text)).drop(text_col)
+        .mapInPandas(cut_out, "shard long, places binary, sizes binary, texts binary")
+        .groupBy("shard")
         .applyInPandas(match, "doc_id long, start long, end long")
     )
 
@@ -343,12 +368,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .groupBy(F.col("doc_id").alias("__id"))
         .agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
     )
-    whole = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     cut = F.col("__cut")
     found = F.col("__spans").isNotNull()
     return (
-        docs.withColumn("__bytes", whole)
-        .join(spans, F.col(id_col).cast("long") == F.col("__id"), "left")
+        docs.join(spans, F.col(id_col).cast("long") == F.col("__id"), "left")
+        .withColumn("__bytes", F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")))
         .withColumn("__cut", _cut(F.when(found, F.col("__bytes")), F.col("__spans")))
         .withColumns({
             "n_bytes": F.octet_length("__bytes").cast("long"),
