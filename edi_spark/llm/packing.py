@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: Sequences that a partition keeps open.
 OPEN_SEQUENCES = 64
 #: Chunks of text whose ids a task keeps; the store starts anew when full.
-CACHED_CHUNKS = 800_000
+CACHED_CHUNKS = 400_000
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 #: Latin letters, then punctuation: cut here as the tokenizer cuts them. All else goes to the tokenizer itself.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")

@@ -35,9 +35,9 @@ from pyspark.sql import types as T
 #: Bytes of a gram; a string of ``length`` bytes holds ``length - GRAM + 1`` grams.
 GRAM = 16
 #: Text bytes that a task gathers before it sends its stretches on.
-FLUSH_BYTES = 8 << 20
+FLUSH_BYTES = 4 << 20
 #: Text bytes hashed at once, and suffixes sorted at once.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _M1, _M2, _M3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _STRETCHES = "shard long, doc binary, start binary, size binary, hash binary, content binary, late binary, n long"
 _COLUMNS = [c.split()[0] for c in _STRETCHES.split(", ")]

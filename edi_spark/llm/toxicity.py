@@ -32,7 +32,7 @@ LEAST_EVIDENCE = 14.0
 #: Characters on either side of a find that show whether it is quoted.
 WINDOW = 40
 #: Words that a task remembers; the store starts anew when full.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 300_000
 STEM_LENGTHS = range(4, 9)
 _WORD = re.compile(r"\w+")
 _OPENING, _CLOSING = "\"“„«‘", "\"”“»’"
@@ -92,12 +92,12 @@ def learn_lexicon(parts: list[TermCounts]) -> dict[str, float]:
 
 @dataclass
 class Lexicon:
-    """Terms as a trie, with the beginnings and ends that a word one edit away must share."""
+    """Terms as a trie, with the halves of which a word one edit away shares one, by its length."""
 
     terms: dict[str, float]
     trie: dict = field(default_factory=dict)
-    heads: dict[int, set[str]] = field(default_factory=dict)
-    tails: dict[int, set[str]] = field(default_factory=dict)
+    heads: dict[int, set[tuple[int, str]]] = field(default_factory=dict)
+    tails: dict[int, set[tuple[int, str]]] = field(default_factory=dict)
     roots: set[str] = field(default_factory=set)
     clean: set[str] = field(default_factory=set)
 
@@ -111,21 +111,23 @@ class Lexicon:
                 node = node.setdefault(char, {})
             node[""] = weight
             half = len(term) // 2
-            self.heads.setdefault(half, set()).add(term[:half])
-            self.tails.setdefault(len(term) - half, set()).add(term[half:])
+            for size in range(len(term) - 1, len(term) + 2):
+                self.heads.setdefault(half, set()).add((size, term[:half]))
+                self.tails.setdefault(len(term) - half, set()).add((size, term[half:]))
 
     def misspelled(self, word: str) -> float:
         """Greatest weight of a term one edit from ``word``; 0 if there is none."""
+        size = len(word)
         for n, some in self.heads.items():
-            if word[:n] in some:
+            if (size, word[:n]) in some:
                 break
         else:
             for n, some in self.tails.items():
-                if word[-n:] in some:
+                if (size, word[-n:]) in some:
                     break
             else:
                 return 0.0
-        best, size = 0.0, len(word)
+        best = 0.0
         # A state of the automaton is the set of (position in the word, errors) it can be in.
         stack = [(self.trie, frozenset({(0, 0), (1, 1)}))]
         while stack:
@@ -177,13 +179,12 @@ def features(lexicon: Lexicon, text: str | None) -> list[float]:
     hits = lexicon.hits(set(words))
     exact = wrong = quoted = 0.0
     if hits:
-        for found in _WORD.finditer(lower):
-            if (word := found.group()) in hits:
-                a, b = hits[word]
-                if _quoted(lower, *found.span()):
-                    quoted += a + b
-                else:
-                    exact, wrong = exact + a, wrong + b
+        for found in re.finditer(rf"\b(?:{'|'.join(hits)})\b", lower):
+            a, b = hits[found.group()]
+            if _quoted(lower, *found.span()):
+                quoted += a + b
+            else:
+                exact, wrong = exact + a, wrong + b
     size = len(words) + 20
     return [math.log1p(exact), 20 * exact / size, math.log1p(wrong), 20 * wrong / size, math.log1p(quoted)]
 
