@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edi_spark.llm.text_batches import limit_batches
+
 #: Sequences that a partition keeps open.
 OPEN_SEQUENCES = 64
 #: Chunks of text whose ids a task keeps; the store starts anew when full.
@@ -146,6 +148,7 @@ def pack_documents(
     repeat an id are packed each. No sequence is longer than ``length``; a shorter one has a
     power of two as its length. Only the columns named above return.
     """
+    limit_batches(docs.sparkSession)
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(_read_text(tokenizer_path))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from edi_spark.llm.logistic import probability
 from edi_spark.llm.sampling import bounded_sample
+from edi_spark.llm.text_batches import limit_batches
 
 #: Positives, and unlabelled texts, used for training, at most.
 TRAINING_ROWS = 10_000
@@ -86,6 +87,7 @@ def add_quality(
     0 serves nothing else. Unlabelled text is drawn from all of ``docs``. Training takes about
     ``rows`` texts of each kind, chosen by a hash of the id. Null texts count as empty.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("__id"), F.col(text_col).cast("string").alias("text"))
     known = labels.select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("good")).where("good in (0, 1)")
     prior = known.agg(F.avg("good")).first()[0]

@@ -32,6 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edi_spark.llm.text_batches import limit_batches
+
 #: Bytes of a gram; a string of ``length`` bytes holds ``length - GRAM + 1`` grams.
 GRAM = 16
 #: Text bytes that a task gathers before it sends its stretches on.
@@ -290,6 +292,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Spans of one document may overlap, since each comes from one shard. Rows with a null
     id or text have none. Rows that repeat an id count as one document.
     """
+    limit_batches(docs.sparkSession)
     shards = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edi_spark.llm.components import connected_components
+from edi_spark.llm.text_batches import limit_batches
 from edi_spark.plans.materialize import materialize
 
 #: Generator polynomial of the binary Golay code of length 23.
@@ -104,6 +105,8 @@ def keys(prints: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.nd
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of each document."""
 
+    limit_batches(docs.sparkSession)
+
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(t, shingle) for t in batch["text"]], dtype="<u8").view("<i8")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from edi_spark.llm.logistic import fit_logistic, probability
 from edi_spark.llm.sampling import bounded_sample
+from edi_spark.llm.text_batches import limit_batches
 
 #: Labelled texts used for training, at most.
 TRAINING_ROWS = 4_000
@@ -225,6 +226,7 @@ def add_toxicity(
     ``rows`` of them, chosen by a hash of the id, train the model. Null texts count as empty
     and score like texts without finds. Without any label all scores are 0.5.
     """
+    limit_batches(docs.sparkSession)
     known = labels.select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("__label")).where("__label in (0, 1)")
     # The sample is bounded by ``rows``, so it may be broadcast and its texts collected.
     sample = (

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edi_spark.llm.sharding import place, splitters
+from edi_spark.llm.text_batches import limit_batches
 from edi_spark.plans.materialize import materialize
 
 #: Compressed bytes at which a file is full. One file passes through a task's memory whole.
@@ -69,6 +70,7 @@ def write_warc(
     and a payload each give a record, the later ones revisits of the first.
     """
     spark = pages.sparkSession
+    limit_batches(spark)
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pages = pages.where("page_id is not null").select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     prints = materialize(pages.select("page_id", F.octet_length("payload").cast("long").alias("size"), F.sha1("payload").alias("sha1")))
