@@ -41,21 +41,6 @@ SUCCESS_OUTCOMES = (
     "acknowledged",
 )
 
-# Error codes, in the order the checks are applied.
-ERROR_CODES = (
-    "UNKNOWN_EVENT_TYPE",
-    "BAD_EVENT",
-    "UNSUPPORTED_FORMAT",
-    "BODY_MISSING",
-    "BAD_PAYLOAD",
-    "UNKNOWN_DOCUMENT_TYPE",
-    "ORDER_NOT_FOUND",
-    "AMBIGUOUS_ORDER",
-    "UNKNOWN_RESPONSE_STATUS",
-    "LINE_NOT_FOUND",
-    "BAD_LINE",
-)
-
 # Error number written with every error row.
 ERROR_NUMBER = 50001
 
@@ -82,8 +67,8 @@ class EdiConfig:
     status_changed_or_rejected: int = 10
     status_confirmed: int = 11
     api_prefix: str = "/v1/boxes/"
-    # Mailbox used for a partner with no mapped mailbox.
-    default_box: str | None = "5f7426aa-c745-4fbf-ad6d-9e25215c572d"
+    # Mailbox used for a partner with no mapped mailbox; none unless a deployment names one.
+    default_box: str | None = None
     acknowledged_types: tuple[str, ...] = field(default=ACKNOWLEDGED_EVENT_TYPES)
 
 

@@ -1,15 +1,13 @@
-"""Strict JSON checks built from Spark's JSON functions.
-
-Spark's variant parser is strict about the RFC 8259 grammar (no single
-quotes, comments, leading zeros, NaN or raw control characters), but like
-every Spark JSON reader it stops after the first complete value and ignores
-what follows.  Wrapping a text as ``[text]`` and as ``[text,0]`` closes that
-gap: the first array has exactly one item and the second exactly two (the
-second being the 0) only when nothing but white space follows the value.
-A trailing ``]`` ends the first array early and shortens the second; a
-trailing ``,`` lengthens the first; anything else is a syntax error in both.
-The checks read array positions of the parsed variants, so each text is
-parsed twice and never re-serialised.
+"""Strict JSON checks built from Spark's JSON reader.
+
+Spark's reader is strict about the RFC 8259 grammar once its leniencies are
+turned off, but like every Spark JSON function it stops after the first
+complete value and ignores what follows.  Reading a text as the only item of
+``[text]`` and as the first of ``[text,0]`` closes that gap: the first array
+has exactly one item and the second exactly two, the second being 0, only
+when nothing but white space follows the value.  Items are read as strings, so
+nothing is lost or rejected for its size, its number format or a repeated
+member name.
 """
 
 from __future__ import annotations
@@ -17,28 +15,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_JSON_WS_ONLY = r"^[ \t\n\r]*$"
-_STARTS_OBJECT = r"^[ \t\n\r]*\{"
+_JSON_WS_ONLY = r"\A[ \t\n\r]*\z"
+_STARTS_OBJECT = r"\A[ \t\n\r]*\{"
 
+# The reader's own limit on one string is 20 million characters.
+JSON_OPTIONS = {
+    "maxStringLen": "2147483647",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowComments": "false",
+}
 
-def _has(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "variant").isNotNull()
 
-
-def json_value(c: Column) -> Column:
-    """The text's JSON value as a variant when the text is exactly one value, else null."""
-    one = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    two = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
-    ok = (
-        _has(one, "$[0]") & ~_has(one, "$[1]")
-        & F.coalesce(F.try_variant_get(two, "$[1]", "int") == 0, F.lit(False)) & ~_has(two, "$[2]")
-    )
-    return F.when(F.coalesce(ok, F.lit(False)), F.try_variant_get(one, "$[0]", "variant"))
+def _items(*parts: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), *parts, F.lit("]")), "array<string>", JSON_OPTIONS)
 
 
 def is_single_json_value(c: Column) -> Column:
     """True when the text is exactly one RFC 8259 value, surrounded by white space."""
-    return json_value(c).isNotNull()
+    two = _items(c, F.lit(",0"))
+    return F.coalesce((F.size(_items(c)) == 1) & (F.size(two) == 2) & (F.get(two, 1) == "0"), F.lit(False)) & ~F.coalesce(
+        c.rlike(_JSON_WS_ONLY), F.lit(True)
+    )
 
 
 def json_payload_reason(c: Column) -> Column:
@@ -57,6 +56,7 @@ def is_json_object(c: Column) -> Column:
     return F.coalesce(c.rlike(_STARTS_OBJECT) & is_single_json_value(c), F.lit(False))
 
 
-def json_object_value(c: Column) -> Column:
-    """The text's JSON object as a variant, null unless the text is exactly one object."""
-    return F.when(F.coalesce(c.rlike(_STARTS_OBJECT), F.lit(False)), json_value(c))
+def member_is_string(c: Column, name: str) -> Column:
+    """True when a member of a JSON object text is a string, not a number, object or null."""
+    member = F.from_json(c, f"`{name}` variant", JSON_OPTIONS)[name]
+    return F.coalesce(F.schema_of_variant(member) == "STRING", F.lit(False))

@@ -24,11 +24,6 @@ def id_key(c: Column) -> Column:
     return F.lower(strip_ws(c))
 
 
-def is_blank(c: Column) -> Column:
-    """True for null, empty or white-space-only text."""
-    return c.isNull() | (strip_ws(c) == "")
-
-
 def stable_id(*parts: Column) -> Column:
     """Deterministic id from the natural key of a row, so that replays agree.
 

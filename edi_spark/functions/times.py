@@ -6,8 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date and time with optional fraction and an optional Z or numeric offset.
-_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
+# An offset of hours alone, or without its colon, after the time.
+_SHORT_ZONE = r"(T[\d:.]+[+-]\d{2})(\d{2})?\z"
 _FRACTION = r"\.(\d{1,6})\d*"
 
 
@@ -18,17 +20,20 @@ def parse_instant(c: Column) -> Column:
     microseconds are cut, and impossible dates such as 31 February give null.
     """
     micro = F.regexp_replace(c, _FRACTION, ".$1")
-    zoned = F.when(c.rlike(_HAS_ZONE), micro).otherwise(F.concat(micro, F.lit("Z")))
+    minutes = F.regexp_extract(micro, _SHORT_ZONE, 2)
+    full = F.concat(F.regexp_replace(micro, r"([+-]\d{2})(\d{2})?\z", "$1"), F.lit(":"), F.when(minutes == "", "00").otherwise(minutes))
+    micro = F.when(micro.rlike(_SHORT_ZONE), full).otherwise(micro)
+    zoned = F.when(micro.rlike(_HAS_ZONE), micro).otherwise(F.concat(micro, F.lit("Z")))
     return F.when(c.rlike(_INSTANT), zoned.try_cast("timestamp"))
 
 
 def parse_local_date(c: Column) -> Column:
     """Text 'yyyy-MM-dd', optionally followed by 'THH:mm:ss', to its calendar date."""
-    ok = c.rlike(r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2})?$")
+    ok = c.rlike(r"\A\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2})?\z")
     return F.when(ok, F.substring(c, 1, 10).try_cast("date"))
 
 
 def parse_local_timestamp(c: Column) -> Column:
     """Text 'yyyy-MM-dd' (midnight) or 'yyyy-MM-ddTHH:mm:ss' to a local timestamp."""
-    ok = c.rlike(r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2})?$")
+    ok = c.rlike(r"\A\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2})?\z")
     return F.when(ok, F.replace(c, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz"))

@@ -15,7 +15,10 @@ _ROOT = (
 )
 
 # After the root element closes, only white space, comments and processing instructions may follow.
-_CLEAN_TAIL = r"(?s)>(?:[ \t\r\n]+|<!--.*?-->|<\?.*?\?>)*$"
+_TAIL = r"\A(?:[ \t\r\n]+|<!--(?:(?!-->)[\s\S])*+-->|<\?(?:(?!\?>)[\s\S])*+\?>)*+\z"
+
+# For a root without a plain closing tag: what follows the last tag that is no comment or instruction.
+_AFTER_LAST_TAG = r"(?s).*<(?![!?])[^>]*>(.*)\z"
 
 # Surrounding white space inside elements and attributes is data, so it is kept.
 XML_OPTIONS = {
@@ -39,13 +42,17 @@ def parse_document(c: Column) -> Column:
 def is_well_formed(doc_text: Column, parsed: Column) -> Column:
     """True when the text has a root element, the XML parser accepted it, and no text trails it.
 
-    Spark's reader parses the first element and ignores what follows, so text
-    after the last tag is checked here; a second root element is not.
+    Spark's reader parses the first element and ignores what follows.  So what comes after
+    the root's first closing tag is checked here: nothing but further closing tags of
+    that name (of elements that nest), comments, instructions and white space may.
     """
+    closing = F.concat(F.lit("</"), root_name(doc_text), F.lit(">"))
+    end = F.instr(doc_text, closing)
+    after = F.when(end > 0, F.substr(doc_text, end + F.length(closing))).otherwise(F.regexp_extract(doc_text, _AFTER_LAST_TAG, 1))
     return (
         doc_text.isNotNull()
         & root_name(doc_text).isNotNull()
-        & doc_text.rlike(_CLEAN_TAIL)
+        & F.replace(after, closing, F.lit("")).rlike(_TAIL)
         & parsed.isNotNull()
         & parsed["_corrupt_record"].isNull()
     )

@@ -286,17 +286,18 @@ def top_changed_products(headers: DataFrame, lines: DataFrame, k: int = 20) -> D
 
 
 def vat_consistency_check(lines: DataFrame) -> DataFrame:
-    """Lines whose VAT amount differs from net amount times rate by more than 0.01."""
-    expected = (F.col("net_amount") * F.col("vat_rate") / F.lit(100)).cast("decimal(18,6)")
+    """Lines whose VAT amount differs from net amount times rate by more than 0.01.
+
+    The comparison has room for every product; ``expected_vat`` is null when it does not fit.
+    """
+    expected = F.try_divide(F.try_multiply(F.col("net_amount"), F.col("vat_rate")), F.lit(100)).try_cast("decimal(38,6)")
     d = lines.filter(F.col("net_amount").isNotNull() & F.col("vat_rate").isNotNull() & F.col("vat_amount").isNotNull())
     d = d.withColumn("expected_vat", expected)
     return d.filter(F.abs(F.col("vat_amount") - F.col("expected_vat")) > F.lit(0.01).cast("decimal(3,2)")).select(
-        "event_id", "line_pos", "net_amount", "vat_rate", "vat_amount", "expected_vat"
+        "event_id", "line_pos", "net_amount", "vat_rate", "vat_amount", F.col("expected_vat").try_cast("decimal(18,6)").alias("expected_vat")
     )
 
 
-
-
 def unanswered_orders(purchase_orders: DataFrame, sent_messages: DataFrame, headers: DataFrame,
                       event_ts: DataFrame, sent_status: int = 5, buyer_offset_hours: int = 3,
                       purchase_order_type: str = "tp_StoreRequests") -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from edi_spark import config, schemas
 from edi_spark.config import DEFAULT_CONFIG, EdiConfig
-from edi_spark.functions.json import is_json_object, json_object_value, json_payload_reason
+from edi_spark.functions.json import JSON_OPTIONS, is_json_object, json_payload_reason, member_is_string
 from edi_spark.functions.text import code_key, id_key
 
 # Standard padded base64 (RFC 4648), no line breaks.
-_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+_BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def _is_blank_cursor(c: Column) -> Column:
@@ -53,46 +53,52 @@ def triage_label() -> Column:
 
 def triage_responses(responses: DataFrame) -> DataFrame:
     """Label each landed response so that only good bodies go on."""
-    return distinct_responses(responses).select(
+    labelled = responses.select(
         "response_id", "kind", "box_id", "message_id", "attempt", "http_status",
         triage_label().alias("triage"),
     )
+    return distinct_responses(labelled)
 
 
 def quarantine_payloads(responses: DataFrame) -> DataFrame:
     """Successful responses split into good JSON objects and quarantined bodies."""
     reason = json_payload_reason(F.col("body"))
-    return (
-        distinct_responses(responses)
-        .filter(F.col("http_status") == 200)
-        .select("response_id", "kind", reason.isNull().alias("good"), reason.alias("reason"))
+    checked = responses.filter(F.col("http_status") == 200).select(
+        "response_id", "kind", reason.isNull().alias("good"), reason.alias("reason")
     )
+    return distinct_responses(checked)  # after the check, so that no body is shuffled
 
 
 def good_pages(responses: DataFrame) -> DataFrame:
     """Event pages that came back 200 with a JSON object holding an Events array.
 
-    Adds the parsed page as ``page`` (Events kept as raw JSON texts).
+    Adds the parsed page as ``page`` (Events kept as raw JSON texts).  Pages that landed as
+    repeated rows are all there; who needs them once removes the copies from what it derives.
     """
     pages = (
-        distinct_responses(responses)
-        .filter((F.col("kind") == "events") & (F.col("http_status") == 200))
+        responses.filter((F.col("kind") == "events") & (F.col("http_status") == 200))
         .filter(is_json_object(F.col("body")))
-        .withColumn("page", F.from_json("body", schemas.EVENT_PAGE))
+        .withColumn("page", F.from_json("body", schemas.EVENT_PAGE, JSON_OPTIONS))
     )
     return pages.filter(F.col("page.Events").isNotNull())
 
 
-def shred_events(responses: DataFrame) -> DataFrame:
-    """One row per event object with a non-empty EventId, in each good page."""
+def landed_events(responses: DataFrame) -> DataFrame:
+    """One row per event object with a non-empty text EventId, in each good page row."""
+    # The kinds of a page's elements tell an object from a string that holds one's text. They
+    # are null for a page on which an object repeats a member name; its texts then decide.
+    kinds = F.from_json("body", "Events array<variant>", JSON_OPTIONS)["Events"]
     exploded = good_pages(responses).select(
-        "response_id", "fetched_at", F.posexplode("page.Events").alias("position", "event_json"),
+        "response_id", "fetched_at", F.transform(kinds, lambda v: F.schema_of_variant(v)).alias("kinds"),
+        F.posexplode("page.Events").alias("position", "event_json"),
+    )
+    is_object = F.col("event_json").rlike(r"^\s*\{") & F.coalesce(
+        F.get("kinds", F.col("position")).startswith("OBJECT"), F.lit(True)
     )
-    ev = F.from_json("event_json", schemas.EVENT)
     return (
-        exploded.filter(F.col("event_json").rlike(r"^\s*\{"))
-        .withColumn("ev", ev)
-        .filter(F.col("ev.EventId").isNotNull() & (F.col("ev.EventId") != ""))
+        exploded.filter(is_object)
+        .withColumn("ev", F.from_json("event_json", schemas.EVENT, JSON_OPTIONS))
+        .filter((F.col("ev.EventId") != "") & member_is_string(F.col("event_json"), "EventId"))
         .select(
             "response_id",
             F.col("position").cast("int").alias("position"),
@@ -107,6 +113,11 @@ def shred_events(responses: DataFrame) -> DataFrame:
     )
 
 
+def shred_events(responses: DataFrame) -> DataFrame:
+    """One row per event object with a non-empty text EventId, in each distinct good page."""
+    return landed_events(responses).dropDuplicates(["response_id", "position"])
+
+
 def first_copies(events: DataFrame) -> DataFrame:
     """The first landed copy of each event id, by (fetched_at, response_id, position).
 
@@ -154,7 +165,7 @@ def advance_cursors(boxes: DataFrame, responses: DataFrame) -> DataFrame:
     last = F.col("page.LastEventId")
     newest = (
         good_pages(responses)
-        .filter(last.isNotNull() & (last != ""))
+        .filter((last != "") & member_is_string(F.col("body"), "LastEventId"))
         .groupBy(id_key(F.col("box_id")).alias("box_key"))
         .agg(F.max_by(last, F.struct("fetched_at", "response_id")).alias("new_cursor"))
     )
@@ -166,15 +177,15 @@ def advance_cursors(boxes: DataFrame, responses: DataFrame) -> DataFrame:
 
 def decode_bodies(responses: DataFrame) -> DataFrame:
     """Message-body responses decoded to XML text, with a reason when they cannot be."""
-    parsed = (
-        distinct_responses(responses)
-        .filter((F.col("kind") == "body") & (F.col("http_status") == 200))
-        .withColumn("v", json_object_value(F.col("body")))
-        .filter(F.col("v").isNotNull())
-        .withColumn("mb", F.try_variant_get(F.col("v"), "$.Data.MessageBody", "variant"))
+    parsed = distinct_responses(
+        responses.filter((F.col("kind") == "body") & (F.col("http_status") == 200)).filter(is_json_object(F.col("body")))
+    )
+    text = F.from_json("body", "Data struct<MessageBody: string>", JSON_OPTIONS)["Data"]["MessageBody"]
+    # The kind is read from short values alone; a long one is a text, an object or an array.
+    short = F.from_json("body", "Data struct<MessageBody: variant>", JSON_OPTIONS)["Data"]["MessageBody"]
+    is_text = F.coalesce(
+        F.when(F.length(text) < 1000, F.schema_of_variant(short) == "STRING").otherwise(~text.rlike(r"\A[\[{]")), F.lit(False)
     )
-    is_text = F.coalesce(F.schema_of_variant(F.col("mb")) == "STRING", F.lit(False))
-    text = F.variant_get(F.col("mb"), "$", "string")
     raw = F.try_to_binary(text, F.lit("base64"))
     decoded = F.try_validate_utf8(raw.cast("string"))
     reason = (

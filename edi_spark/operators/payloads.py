@@ -90,7 +90,8 @@ def json_text_to_xml(text: str | None) -> str | None:
     out = ["<root>"]
     _members(value, out)
     out.append("</root>")
-    return "".join(out)
+    # Half a surrogate pair, left where a text was cut inside a character, is no character.
+    return "".join(out).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 @pandas_udf(T.StringType())
@@ -151,9 +152,3 @@ def payload_key_inventory(events: DataFrame) -> DataFrame:
         .groupBy("path")
         .agg(F.count_distinct("event_id").cast("bigint").alias("events"))
     )
-
-
-def quarantine_split(payloads: DataFrame, body_col: str = "body") -> tuple[DataFrame, DataFrame]:
-    """A payload table split into good JSON objects and bad rows with their reason."""
-    r = payloads.withColumn("reason", json_payload_reason(F.col(body_col)))
-    return r.filter(F.col("reason").isNull()).drop("reason"), r.filter(F.col("reason").isNotNull())

@@ -23,19 +23,26 @@ def with_line_facts(enriched: DataFrame, lines: DataFrame) -> DataFrame:
     """Matched lines joined to their typed response line, with ``usable`` set.
 
     A changed line is usable when its product and unit exist, its numbers
-    read, its unit rate is neither null nor zero and a confirmed quantity is given.
+    read, its unit rate is neither null nor zero and a confirmed quantity is given whose
+    volume in base units fits the order line's column.
     """
     j = enriched.join(lines.drop("gtin"), ["event_id", "line_pos"], "inner")
     sound = F.col("product_found") & F.col("unit_found") & ~F.col("bad_number")
     rate_ok = F.col("rate").isNotNull() & (F.col("rate") != 0)
-    usable = sound & rate_ok & F.col("confirmed_quantity").isNotNull()
+    has_volume = new_volume().isNotNull()
+    usable = sound & rate_ok & has_volume
     is_changed = F.coalesce(_status() == "changed", F.lit(False))
-    bad = ~sound | (is_changed & ~(rate_ok & F.col("confirmed_quantity").isNotNull()))
+    bad = ~sound | (is_changed & ~(rate_ok & has_volume))
     return j.withColumn("is_changed", is_changed).withColumn("usable", is_changed & usable).withColumn("bad_line", bad)
 
 
+def new_volume() -> Column:
+    """Confirmed quantity in base units, null when it does not fit."""
+    return F.try_multiply(F.col("confirmed_quantity"), F.col("rate")).try_cast("decimal(18,6)")
+
+
 def _new_price() -> Column:
-    return F.try_divide(F.col("net_price"), F.col("rate")).cast("decimal(30,10)")
+    return F.try_divide(F.col("net_price"), F.col("rate")).try_cast("decimal(30,10)")
 
 
 def reprice_lines(facts: DataFrame) -> DataFrame:
@@ -47,23 +54,23 @@ def reprice_lines(facts: DataFrame) -> DataFrame:
 
 def reprice_columns() -> list[Column]:
     return [
-        (F.col("confirmed_quantity") * F.col("rate")).cast("decimal(18,6)").alias("volume"),
+        new_volume().alias("volume"),
         _new_price().alias("price"),
-        F.col("net_amount").cast("decimal(18,4)").alias("amount"),
-        F.try_divide(F.col("vat_rate"), F.lit(100)).cast("decimal(18,3)").alias("vat_rate"),
-        F.col("vat_amount").cast("decimal(18,4)").alias("vat_amount"),
+        F.col("net_amount").try_cast("decimal(18,4)").alias("amount"),
+        F.try_divide(F.col("vat_rate"), F.lit(100)).try_cast("decimal(18,3)").alias("vat_rate"),
+        F.col("vat_amount").try_cast("decimal(18,4)").alias("vat_amount"),
     ]
 
 
 def change_comment() -> Column:
     """The change comment from the old values, in ordering units at two decimals."""
     rate = F.col("rate")
-    qty_differs = F.col("old_volume") != F.col("confirmed_quantity") * rate
+    qty_differs = F.col("old_volume") != F.try_multiply(F.col("confirmed_quantity"), rate)
     price_differs = F.col("old_price") != _new_price()
     old_qty = F.try_divide(F.col("old_volume"), rate)
     # Exact product at 16 places where the operands fit, else Spark's widest result.
-    exact = F.col("old_price").try_cast("decimal(22,10)") * rate.try_cast("decimal(12,6)")
-    old_unit_price = F.coalesce(exact.cast("decimal(38,16)"), (F.col("old_price") * rate).cast("decimal(38,16)"))
+    exact = F.try_multiply(F.col("old_price").try_cast("decimal(22,10)"), rate.try_cast("decimal(12,6)"))
+    old_unit_price = F.coalesce(exact.try_cast("decimal(38,16)"), F.try_multiply(F.col("old_price"), rate).try_cast("decimal(38,16)"))
     qty = F.when(
         F.coalesce(qty_differs, F.lit(False)),
         F.concat(F.lit(" Qty ["), fmt2(old_qty), F.lit("->"), fmt2(F.col("confirmed_quantity")), F.lit("]")),
@@ -151,7 +158,7 @@ def sequence_events(reached: DataFrame) -> DataFrame:
     """Whether an applied change on the same document comes earlier in the run.
 
     ``reached`` holds event_id, doc_id, event_ts and ``candidate`` (a change
-    that passed its gate).  Instead of a window over each document, the first
+    that passed its gate) and ``live``; an event that is not live sees no change.  Instead of a window over each document, the first
     candidate per document is found with a grouped ``min`` (partial, so a busy
     document is reduced map-side) and joined back.
     """
@@ -162,5 +169,5 @@ def sequence_events(reached: DataFrame) -> DataFrame:
         .agg(F.min(key).alias("first_change"))
     )
     j = reached.join(firsts, "doc_id", "left")
-    earlier = F.coalesce(F.col("first_change") < key, F.lit(False))
+    earlier = F.col("live") & F.coalesce(F.col("first_change") < key, F.lit(False))
     return j.select("event_id", "doc_id", "event_ts", earlier.alias("earlier_change"))

@@ -14,12 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edi_spark import schemas
 from edi_spark.config import DEFAULT_CONFIG, EdiConfig
 from edi_spark.operators import effects, ingest
 from edi_spark.plans.ingest import IngestRun
 from edi_spark.plans.materialize import checkpoint_root, materialize
 from edi_spark.plans.process import OUTCOME_COLUMNS, InboxRun
-from edi_spark.plans.state import StateStore
+from edi_spark.plans.state import UPSERT_KEYS, StateStore
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
@@ -30,23 +31,26 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/edi-state/{label}-{uuid.uuid4().hex}"
 
 
-def ingest_batch(store: StateStore, batch_id: int, responses: DataFrame, cfg: EdiConfig = DEFAULT_CONFIG,
-                 keep_responses: bool = False) -> bool:
+def ingest_batch(store: StateStore, batch_id: int | None, responses: DataFrame, cfg: EdiConfig = DEFAULT_CONFIG,
+                 keep_responses: bool = False, epoch: tuple[str, int] | None = None) -> bool:
     """Append a batch of landed responses' new events to the inbox and advance cursors."""
+    if store.is_replay(epoch):
+        return False
     run = IngestRun(store.tables().replace(responses=responses), cfg)
     appends = {"inbox": run.new_events, "quarantine": run.quarantine}
     if keep_responses:
         appends["responses"] = responses
-    return store.commit(batch_id, {"boxes": run.boxes_next}, appends)
+    return store.commit(batch_id, {"boxes": run.boxes_next}, appends, epoch=epoch)
 
 
-def _process_commit(store: StateStore, batch_id: int, run: InboxRun, extra_snapshots: dict | None = None,
-                    extra_appends: dict | None = None) -> bool:
+def _process_commit(store: StateStore, batch_id: int | None, run: InboxRun, extra_snapshots: dict | None = None,
+                    extra_appends: dict | None = None, epoch: tuple[str, int] | None = None) -> bool:
     """Publish a run: changed rows of the mutable tables as upserts, log rows as appends.
 
     A run's write is proportional to what it changed, not to the size of the
     inbox or of the order tables.
     """
+    batch_id = store.next_id() if batch_id is None else batch_id
     errors = effects.new_errors(run.errors, store.log("errors"))
     upserts = {
         "inbox": run.inbox_changes,
@@ -64,12 +68,12 @@ def _process_commit(store: StateStore, batch_id: int, run: InboxRun, extra_snaps
     }
     appends.update(extra_appends or {})
     try:
-        return store.commit(batch_id, extra_snapshots or {}, appends, upserts)
+        return store.commit(batch_id, extra_snapshots or {}, appends, upserts, epoch)
     finally:
         run.release()
 
 
-def process_batch(store: StateStore, batch_id: int, responses: DataFrame | None = None,
+def process_batch(store: StateStore, batch_id: int | None, responses: DataFrame | None = None,
                   cfg: EdiConfig = DEFAULT_CONFIG) -> bool:
     """Process the pending inbox against the current state and publish every effect."""
     tables = store.tables()
@@ -78,13 +82,13 @@ def process_batch(store: StateStore, batch_id: int, responses: DataFrame | None
     return _process_commit(store, batch_id, InboxRun(tables, cfg))
 
 
-def retry_batch(store: StateStore, batch_id: int, cfg: EdiConfig = DEFAULT_CONFIG) -> bool:
+def retry_batch(store: StateStore, batch_id: int | None, cfg: EdiConfig = DEFAULT_CONFIG) -> bool:
     """Reprocess events still pending, with no new feed input; cursors stay as they are."""
     return process_batch(store, batch_id, None, cfg)
 
 
-def ingest_and_process_batch(store: StateStore, batch_id: int, responses: DataFrame,
-                             cfg: EdiConfig = DEFAULT_CONFIG) -> bool:
+def ingest_and_process_batch(store: StateStore, batch_id: int | None, responses: DataFrame,
+                             cfg: EdiConfig = DEFAULT_CONFIG, epoch: tuple[str, int] | None = None) -> bool:
     """One micro-batch of the stream: ingest its pages, then process the inbox, as one batch.
 
     Raw responses are not kept.  The state keeps what later batches need from
@@ -94,7 +98,7 @@ def ingest_and_process_batch(store: StateStore, batch_id: int, responses: DataFr
     logged bodies of its pending messages and of the messages it has new
     bodies for.
     """
-    if store.is_committed(batch_id):
+    if store.is_replay(epoch) or (batch_id is not None and store.is_committed(batch_id)):
         return False
     before = store.tables()
     if "boxes" not in before.overrides or "inbox" not in before.overrides:
@@ -114,7 +118,7 @@ def ingest_and_process_batch(store: StateStore, batch_id: int, responses: DataFr
         wanted = pending_keys.unionByName(new_bodies.select("box_key", "msg_key")).distinct()
         earlier = store.log("landed_bodies").join(wanted, ["box_key", "msg_key"], "left_semi")
         bodies = earlier.unionByName(new_bodies)
-        keys = store.log("body_keys").unionByName(new_keys)
+        keys = store.log("body_keys").join(pending_keys.distinct(), ["box_key", "msg_key"], "left_semi").unionByName(new_keys)
         tables = before.replace(inbox=ing.inbox_next, boxes=ing.boxes_next, responses=batch)
         run = InboxRun(tables, cfg, landed_bodies=bodies, body_keys=keys)
         return _process_commit(
@@ -122,32 +126,33 @@ def ingest_and_process_batch(store: StateStore, batch_id: int, responses: DataFr
             extra_snapshots={"boxes": ing.boxes_next},
             extra_appends={"quarantine": ing.quarantine, "inbox": ing.new_events,
                            "landed_bodies": new_bodies, "body_keys": new_keys},
+            epoch=epoch,
         )
     finally:
         batch.unpersist()
 
 
 def outcomes_of(store: StateStore, batch_id: int | None = None) -> DataFrame:
-    """Outcomes published by one batch (default: the newest)."""
-    b = store.latest() if batch_id is None else batch_id
-    df = store.read_batch("outcomes", b) if b is not None else None
-    if df is None:
-        return store.log("outcomes").limit(0)
-    return df.select(*OUTCOME_COLUMNS)
+    """Outcomes published by one processing batch (default: the newest)."""
+    log = store.log("outcomes")
+    if batch_id is None:
+        batch_id = log.agg(F.max("batch_id")).first()[0]
+    return log.filter(F.col("batch_id") == F.lit(batch_id)).select(*OUTCOME_COLUMNS)
 
 
-def compact_batch(store: StateStore, batch_id: int, tables: tuple[str, ...] = ("inbox", "order_lines",
-                  "purchase_orders", "sent_messages", "boxes")) -> bool:
-    """Fold upserts and appends into fresh snapshots, one row per key.
+def compact_batch(store: StateStore, batch_id: int | None = None, tables: tuple[str, ...] | None = None) -> bool:
+    """Fold upserts and appends of tables and logs into fresh snapshots.
 
-    Reads after a compaction scan one snapshot per table instead of merging
-    every upsert since the last one.  The old batches stay as they are.
+    Tables with a key keep one row per key, logs keep every row but repeated body keys.
+    Reads after a compaction scan one snapshot per table and the batches since, so the
+    number of files they open does not grow with the age of the state.  It takes the next
+    batch id and may run between the micro-batches of a stream.
     """
-    from edi_spark.plans.state import UPSERT_KEYS
-
+    names = tables or (*UPSERT_KEYS, *schemas.LOG_TABLES)
     snapshots = {}
-    for name in tables:
+    for name in names:
         df = store.read(name)
         if df is not None:
-            snapshots[name] = df.dropDuplicates([UPSERT_KEYS[name]])
+            key = [UPSERT_KEYS[name]] if name in UPSERT_KEYS else ["box_key", "msg_key"] if name == "body_keys" else None
+            snapshots[name] = df.dropDuplicates(key) if key else df
     return store.commit(batch_id, snapshots, {})

@@ -81,7 +81,8 @@ class InboxRun:
     @cached_property
     def events(self) -> DataFrame:
         """Pending events with metadata, route, format check and parsed document."""
-        pending = self.attached.filter(~F.col("is_processed"))
+        # Stored copies of an event are equal, so the flag may be tested before they are removed.
+        pending = ingest.attach_bodies(self.t.inbox.filter(~F.col("is_processed")), None, self.cfg, bodies=self.bodies)
         ev = documents.add_event_meta(pending).withColumn("route", routing.route_column(self.cfg))
         ev = ev.withColumn("format_ok", routing.format_passes(self.cfg))
         ev = ev.withColumn("box_key", F.lower("box_id")).withColumn("msg_key", F.col("message_id"))
@@ -240,11 +241,14 @@ class InboxRun:
 
     @cached_property
     def sequence(self) -> DataFrame:
-        """sequence_events over the events that reached a document."""
-        early = ("UNKNOWN_EVENT_TYPE", "acknowledged", "BAD_EVENT", "UNSUPPORTED_FORMAT", "BODY_MISSING",
-                 "BAD_PAYLOAD", "UNKNOWN_DOCUMENT_TYPE")
-        reached = self.staged.filter(F.col("matched") & ~F.col("staged_outcome").isin(*early)).select(
-            "event_id", "doc_id", "event_ts", (F.col("staged_outcome") == "changed").alias("candidate")
+        """sequence_events over the events whose document was found.
+
+        An event that failed before its document counts is not live: it looks for no link.
+        """
+        early = ("UNKNOWN_EVENT_TYPE", "acknowledged", "BAD_EVENT", "UNSUPPORTED_FORMAT")
+        reached = self.staged.filter("matched").select(
+            "event_id", "doc_id", "event_ts", (F.col("staged_outcome") == "changed").alias("candidate"),
+            (~F.col("staged_outcome").isin(*early)).alias("live"),
         )
         return reconcile.sequence_events(reached)
 
@@ -332,13 +336,14 @@ class InboxRun:
         """Inbox rows this run changed: newly processed, or given a new document."""
         done = self.outcomes.filter("is_processed").select("event_id")
         ids = done.unionByName(ingest.newly_attached_ids(self.t.inbox, self.bodies)).distinct()
-        return self.inbox_next.join(ids, "event_id", "left_semi")
+        rows = self.t.inbox.join(ids, "event_id", "left_semi")
+        return effects.mark_processed(ingest.attach_bodies(rows, None, self.cfg, bodies=self.bodies), self.outcomes)
 
     @cached_property
     def order_lines_changes(self) -> DataFrame:
         """Order lines an applied change overwrote."""
         hit = self.applied_changes.select("line_id").distinct()
-        return self.order_lines_next.join(hit, "line_id", "left_semi")
+        return effects.merge_lines(self.t.order_lines.join(hit, "line_id", "left_semi"), self.applied_changes)
 
     @cached_property
     def purchase_orders_changes(self) -> DataFrame:
@@ -347,11 +352,11 @@ class InboxRun:
             self.outcomes.filter(F.col("outcome").isin(*effects.STATUS_OUTCOMES) & F.col("doc_id").isNotNull())
             .select(F.col("doc_id").alias("order_id")).distinct()
         )
-        return self.purchase_orders_next.join(touched, "order_id", "left_semi")
+        return effects.transition_orders(self.t.purchase_orders.join(touched, "order_id", "left_semi"), self.outcomes, self.cfg)
 
     @cached_property
     def sent_messages_changes(self) -> DataFrame:
         """Order links the run cut."""
-        changed = self.outcomes.filter(F.col("outcome") == "changed").select(F.col("doc_id").alias("doc_id")).distinct()
-        cut = self.t.sent_messages.join(changed, "doc_id", "left_semi").select("msg_id")
-        return self.sent_messages_next.join(cut, "msg_id", "left_semi")
+        changed = self.outcomes.filter(F.col("outcome") == "changed").select("doc_id").distinct()
+        links = self.t.sent_messages.join(changed, "doc_id", "left_semi").select(self.t.sent_messages.columns)
+        return effects.unlink_changed_orders(links, self.outcomes, self.cfg)

@@ -6,6 +6,8 @@ with one small marker file, ``<root>/batch=<id>/_COMMITTED``, that names the
 attempt.  Readers only see committed batches, so a batch is visible whole or
 not at all; a crash before the marker leaves the previous state in force,
 and a rerun writes a fresh attempt.  Replaying a committed batch is a no-op.
+The marker also names the stream and epoch that a batch came from, so a
+stream recognises its own replays whatever other jobs publish in between.
 Nothing is ever deleted.
 
 A batch replaces a table (a *snapshot*), extends it (an *append*) or
@@ -123,9 +125,29 @@ class StateStore:
         ids = self.committed()
         return ids[-1] if ids else None
 
+    def next_id(self) -> int:
+        """The id for a new batch."""
+        return (self.latest() or 0) + 1
+
+    def _marker(self, batch_id: int) -> list[str]:
+        """The attempt that a batch published and, for a stream's batch, the stream and its epoch."""
+        return self.fs.read_text(f"{self._batch_dir(batch_id)}/{MARKER}").split()
+
+    def last_epoch(self, stream: str) -> int | None:
+        """The newest epoch that a stream has published, None if there is none."""
+        for batch_id in reversed(self.committed()):
+            marker = self._marker(batch_id)
+            if marker[1:2] == [stream]:
+                return int(marker[2])
+        return None
+
+    def is_replay(self, epoch: tuple[str, int] | None) -> bool:
+        """True when a stream's epoch, given as (stream, number), is published already."""
+        last = self.last_epoch(epoch[0]) if epoch else None
+        return last is not None and epoch[1] <= last
+
     def _attempt_dir(self, batch_id: int) -> str:
-        attempt = self.fs.read_text(f"{self._batch_dir(batch_id)}/{MARKER}").strip()
-        return f"{self._batch_dir(batch_id)}/attempt={attempt}"
+        return f"{self._batch_dir(batch_id)}/attempt={self._marker(batch_id)[0]}"
 
     def _parts(self, batch_id: int) -> set[str]:
         return set(self.fs.list_names(self._attempt_dir(batch_id)))
@@ -199,11 +221,16 @@ class StateStore:
             df = self.spark.createDataFrame([], _all_schemas()[name])
         return df
 
-    def commit(self, batch_id: int, snapshots: dict[str, DataFrame], appends: dict[str, DataFrame],
-               upserts: dict[str, DataFrame] | None = None) -> bool:
-        """Write and publish one batch; returns False when it was already committed."""
-        if self.is_committed(batch_id):
+    def commit(self, batch_id: int | None, snapshots: dict[str, DataFrame], appends: dict[str, DataFrame],
+               upserts: dict[str, DataFrame] | None = None, epoch: tuple[str, int] | None = None) -> bool:
+        """Write and publish one batch; returns False when it was already committed.
+
+        Without a batch id the batch takes the next one.  ``epoch`` names the stream and the
+        micro-batch it comes from; a stream's batch is known by that, not by its id.
+        """
+        if self.is_replay(epoch) or (batch_id is not None and self.is_committed(batch_id)):
             return False
+        batch_id = self.next_id() if batch_id is None else batch_id
         attempt = uuid.uuid4().hex
         d = f"{self._batch_dir(batch_id)}/attempt={attempt}"
         for name, df in snapshots.items():
@@ -214,5 +241,5 @@ class StateStore:
             if name not in UPSERT_KEYS:
                 raise ValueError(f"table {name} has no upsert key")
             df.write.mode("errorifexists").parquet(f"{d}/{name}.upsert")
-        self.fs.write_text(f"{self._batch_dir(batch_id)}/{MARKER}", attempt)
+        self.fs.write_text(f"{self._batch_dir(batch_id)}/{MARKER}", " ".join([attempt, *map(str, epoch or ())]))
         return True

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-from edi_spark.config import DEFAULT_CONFIG
+from edi_spark.config import DEFAULT_CONFIG, ORDRSP
+from edi_spark.functions.times import parse_instant
 from edi_spark.operators import analytics, documents, ingest, matching, payloads, reconcile, routing
 from edi_spark.plans import jobs
 from edi_spark.plans.documents import inbox_documents
@@ -338,15 +338,15 @@ def response_line_coverage(spark: SparkSession, path: str) -> DataFrame:
     return analytics.response_line_coverage(changes, run.match_lines, run.t.order_lines)
 
 
-def _history(spark: SparkSession, path: str):
+def _history(spark: SparkSession, path: str, *types: str):
+    """The tables and the parsed documents of all events, or of the named document types."""
     t = load_tables(spark, path)
-    docs = inbox_documents(t)
-    return t, docs
+    return t, inbox_documents(t, *types)
 
 
 def supplier_scorecard(spark: SparkSession, path: str) -> DataFrame:
     """Per supplier: response mix, cut lines and quantity fill rate."""
-    _, docs = _history(spark, path)
+    _, docs = _history(spark, path, ORDRSP)
     return analytics.supplier_scorecard(documents.ordrsp_headers(docs), documents.ordrsp_lines(docs))
 
 
@@ -358,19 +358,19 @@ def gln_check(spark: SparkSession, path: str) -> DataFrame:
 
 def top_changed_products(spark: SparkSession, path: str) -> DataFrame:
     """The 20 barcodes suppliers change most."""
-    _, docs = _history(spark, path)
+    _, docs = _history(spark, path, ORDRSP)
     return analytics.top_changed_products(documents.ordrsp_headers(docs), documents.ordrsp_lines(docs))
 
 
 def vat_consistency_check(spark: SparkSession, path: str) -> DataFrame:
     """Response lines whose VAT amount does not match net amount times rate."""
-    _, docs = _history(spark, path)
+    _, docs = _history(spark, path, ORDRSP)
     return analytics.vat_consistency_check(documents.ordrsp_lines(docs))
 
 
 def response_latency_quantiles(spark: SparkSession, path: str) -> DataFrame:
     """Per supplier, median and 90th percentile of hours to the first response."""
-    t, docs = _history(spark, path)
+    t, docs = _history(spark, path, ORDRSP)
     return analytics.response_latency_quantiles(
         documents.ordrsp_headers(docs), docs.select("event_id", "event_ts"), t.sent_messages, t.purchase_orders,
         purchase_order_type=DEFAULT_CONFIG.purchase_order_type,
@@ -379,9 +379,10 @@ def response_latency_quantiles(spark: SparkSession, path: str) -> DataFrame:
 
 def unanswered_orders(spark: SparkSession, path: str) -> DataFrame:
     """Sent purchase orders with no order response yet, and how long they have waited."""
-    t, docs = _history(spark, path)
+    t, docs = _history(spark, path, ORDRSP)
     return analytics.unanswered_orders(
-        t.purchase_orders, t.sent_messages, documents.ordrsp_headers(docs), docs.select("event_ts"),
+        t.purchase_orders, t.sent_messages, documents.ordrsp_headers(docs),
+        t.inbox.select(parse_instant(F.col("event_time")).alias("event_ts")),
         purchase_order_type=DEFAULT_CONFIG.purchase_order_type,
     )
 

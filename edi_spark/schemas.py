@@ -249,14 +249,6 @@ INBOX_MESSAGE_META = T.StructType([
     ])),
 ])
 
-BODY_RESPONSE = T.StructType([
-    T.StructField("Data", T.StructType([
-        T.StructField("BoxId", S),
-        T.StructField("MessageId", S),
-        T.StructField("MessageBody", S),
-    ])),
-])
-
 
 def _texts() -> T.ArrayType:
     """A repeated text element; item 1 is the first in document order."""

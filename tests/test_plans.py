@@ -39,3 +39,10 @@ def test_run_plans_have_no_python_and_no_cartesian_products(spark):
         if name != "notes":
             assert "BroadcastNestedLoopJoin" not in p, name
     run.release()
+
+
+def test_a_run_reads_pending_events_and_good_calls_alone(spark, sf0001):
+    tables = load_tables(spark, sf0001)
+    run = InboxRun(tables, persist=False)
+    assert "Not(EqualTo(is_processed,true))" in _plan(run.events)
+    assert "EqualTo(kind,body), EqualTo(http_status,200)" in _plan(run.decoded)

@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from edi_spark import queries
+from edi_spark import queries, schemas
 from edi_spark.plans import jobs
 from edi_spark.plans.ingest import IngestRun
 from edi_spark.plans.state import StateStore
 from edi_spark.sources.tables import load_tables
 from edi_spark.streaming import inbox as streams
+from tests import builders as b
 
 
 def _split_responses(spark, sf_dir, folder, parts=3):
@@ -96,3 +97,36 @@ def test_stream_inbox_over_several_batches_and_a_restart(spark, sf0001, tmp_path
     flags = {r.event_id: r.is_processed for r in final.collect()}
     for r in outcomes.filter("is_processed").select("event_id").collect():
         assert flags[r.event_id]
+
+
+def test_manual_batches_and_compactions_cost_a_stream_no_event(spark, tmp_path):
+    start = b.tables(spark, b.inbox_rows([b.event("e0")]))
+    base = str(tmp_path / "base")
+    for name, df in start.overrides.items():
+        df.write.parquet(f"{base}/{name}.parquet")
+    store = StateStore(spark, str(tmp_path / "state"), base=base)
+    landing, ck = str(tmp_path / "landing"), str(tmp_path / "ck")
+
+    def land_and_stream(event_id: str) -> None:
+        b.responses_df(spark, [b.page_response(f"p-{event_id}", [b.event(event_id)], event_id)]).write.mode("append").parquet(landing)
+        streams.start_inbox_stream(spark, landing, store, ck).awaitTermination()
+
+    jobs.ingest_batch(store, 1, b.responses_df(spark, [b.page_response("p1", [b.event("e1")], "e1")]))
+    jobs.process_batch(store, 2)
+    land_and_stream("e2")
+    assert jobs.compact_batch(store)
+    land_and_stream("e3")
+    assert {r.event_id for r in store.read("inbox").collect()} == {"e0", "e1", "e2", "e3"}
+    assert store.last_epoch("another") is None
+    files = len(store.read("errors").inputFiles())
+    jobs.compact_batch(store)
+    assert len(store.read("errors").inputFiles()) <= files
+
+
+def test_a_replayed_epoch_changes_nothing(spark, tmp_path):
+    store = StateStore(spark, str(tmp_path / "state"))
+    rows = spark.createDataFrame([("t", None, 1)], schemas.LOG_TABLES["event_counts"])
+    assert store.commit(None, {}, {"event_counts": rows}, epoch=("s", 0))
+    assert store.commit(None, {}, {"event_counts": rows})
+    assert not store.commit(None, {}, {"event_counts": rows}, epoch=("s", 0))
+    assert store.commit(None, {}, {"event_counts": rows}, epoch=("s", 1)) and store.last_epoch("s") == 1
