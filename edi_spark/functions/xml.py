@@ -14,11 +14,11 @@ _ROOT = (
     r"<([A-Za-z_:][-A-Za-z0-9_:.\x{B7}\x{C0}-\x{FFFF}]*)"
 )
 
-# After the root element closes, only white space, comments and processing instructions may follow.
-_TAIL = r"\A(?:[ \t\r\n]+|<!--(?:(?!-->)[\s\S])*+-->|<\?(?:(?!\?>)[\s\S])*+\?>)*+\z"
+# What may hold angle brackets that are no tags. The group keeps a trace of character data.
+_NO_TAGS = r"(?s)<!--.*?-->|<!\[CDATA(\[).*?\]\]>|<\?.*?\?>"
 
-# For a root without a plain closing tag: what follows the last tag that is no comment or instruction.
-_AFTER_LAST_TAG = r"(?s).*<(?![!?])[^>]*>(.*)\z"
+# The rest of a tag after its name, up to and with its end.
+_TAG_END = r"(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>"
 
 # Surrounding white space inside elements and attributes is data, so it is kept.
 XML_OPTIONS = {
@@ -42,19 +42,25 @@ def parse_document(c: Column) -> Column:
 def is_well_formed(doc_text: Column, parsed: Column) -> Column:
     """True when the text has a root element, the XML parser accepted it, and no text trails it.
 
-    Spark's reader parses the first element and ignores what follows.  So what comes after
-    the root's first closing tag is checked here: nothing but further closing tags of
-    that name (of elements that nest), comments, instructions and white space may.
+    Spark's reader parses the first element and ignores what follows.  So the tags of the
+    root's name are counted here: they must first balance at the last of them, and nothing but
+    comments, instructions and white space may follow that.
     """
-    closing = F.concat(F.lit("</"), root_name(doc_text), F.lit(">"))
-    end = F.instr(doc_text, closing)
-    after = F.when(end > 0, F.substr(doc_text, end + F.length(closing))).otherwise(F.regexp_extract(doc_text, _AFTER_LAST_TAG, 1))
-    return (
-        doc_text.isNotNull()
-        & root_name(doc_text).isNotNull()
-        & F.replace(after, closing, F.lit("")).rlike(_TAIL)
-        & parsed.isNotNull()
-        & parsed["_corrupt_record"].isNull()
+    name = root_name(doc_text)
+    tags_only = F.regexp_replace(doc_text, _NO_TAGS, "$1")
+    tag = F.concat(F.lit("</?+\\Q"), name, F.lit("\\E" + _TAG_END))
+    rest = F.element_at(F.split(tags_only, tag), -1)
+
+    def count(s: Column, t: Column) -> Column:
+        depth = s["depth"] + F.when(t.startswith("</"), -1).when(t.endswith("/>"), 0).otherwise(1)
+        return F.struct(depth.alias("depth"), (s["ends"] + F.when(depth == 0, 1).otherwise(0)).alias("ends"))
+
+    zero = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("ends"))
+    balance = F.aggregate(F.regexp_extract_all(tags_only, tag, F.lit(0)), zero, count)
+    return F.coalesce(
+        name.isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+        & rest.rlike(r"\A[ \t\r\n]*\z") & (balance["depth"] == 0) & (balance["ends"] == 1),
+        F.lit(False),
     )
 
 

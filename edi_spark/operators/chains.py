@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edi_spark.functions.json import JSON_OPTIONS
 from edi_spark.functions.text import id_key
 from edi_spark.operators.ingest import good_pages, plan_event_polls
 from edi_spark.plans.materialize import materialize
@@ -26,7 +27,7 @@ def page_cursors(responses: DataFrame) -> DataFrame:
         id_key(F.col("box_id")).alias("box_key"),
         "response_id",
         F.when(has_after, after).alias("request_cursor"),
-        F.col("page.LastEventId").alias("last_event_id"),
+        F.from_json("body", "LastEventId string", JSON_OPTIONS)["LastEventId"].alias("last_event_id"),
     )
 
 

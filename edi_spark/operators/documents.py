@@ -12,23 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edi_spark import config, schemas
+from edi_spark.functions.json import JSON_OPTIONS, is_json_object
 from edi_spark.functions.numbers import is_unreadable, read_decimal
 from edi_spark.functions.text import code_key, strip_ws
 from edi_spark.functions.times import parse_instant, parse_local_timestamp
 from edi_spark.functions.xml import first, is_well_formed, parse_document, root_name
 
 
-
 def add_event_meta(events: DataFrame) -> DataFrame:
     """Adds message id, circulation id, format, document type and parsed event time.
 
     Also adds ``has_meta`` (InboxMessageMeta is a JSON object) and
     ``bad_event`` (no usable time, or an inbox message without metadata).
     """
-    parsed = F.from_json("event_json", schemas.EVENT)
+    parsed = F.from_json("event_json", schemas.EVENT, JSON_OPTIONS)
     meta_text = F.col("_ev.EventContent.InboxMessageMeta")
-    has_meta = F.coalesce(F.json_object_keys(meta_text).isNotNull(), F.lit(False))
-    meta = F.from_json(meta_text, schemas.INBOX_MESSAGE_META)
+    has_meta = is_json_object(meta_text)
+    meta = F.from_json(meta_text, schemas.INBOX_MESSAGE_META, JSON_OPTIONS)
     is_msg = F.coalesce(code_key(F.col("event_type")) == config.INBOX_MESSAGE_EVENT.lower(), F.lit(False))
     return (
         events.withColumn("_ev", parsed)
@@ -151,7 +151,7 @@ def _wire_text(li: Column, wire: str | None) -> Column:
     if wire.endswith("@"):
         return first(li[wire[:-1]])["_unitOfMeasure"]
     if wire in _QUANTITIES:
-        return first(li[wire])["_VALUE"]
+        return F.when(F.size(li[wire]) > 0, F.coalesce(first(li[wire])["_VALUE"], F.lit("")))
     return first(li[wire])
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from edi_spark import config, schemas
 from edi_spark.config import DEFAULT_CONFIG, EdiConfig
-from edi_spark.functions.json import JSON_OPTIONS, is_json_object, json_payload_reason, member_is_string
+from edi_spark.functions.json import (
+    JSON_OPTIONS, VARIANT_OPTIONS, is_json_object, items_by_brackets, json_payload_reason, string_member,
+)
 from edi_spark.functions.text import code_key, id_key
 
 # Standard padded base64 (RFC 4648), no line breaks.
@@ -72,43 +74,55 @@ def quarantine_payloads(responses: DataFrame) -> DataFrame:
 def good_pages(responses: DataFrame) -> DataFrame:
     """Event pages that came back 200 with a JSON object holding an Events array.
 
-    Adds the parsed page as ``page`` (Events kept as raw JSON texts).  Pages that landed as
-    repeated rows are all there; who needs them once removes the copies from what it derives.
+    Pages that landed as repeated rows are all there; who needs them once removes the copies
+    from what it derives.
     """
-    pages = (
-        responses.filter((F.col("kind") == "events") & (F.col("http_status") == 200))
-        .filter(is_json_object(F.col("body")))
-        .withColumn("page", F.from_json("body", schemas.EVENT_PAGE, JSON_OPTIONS))
-    )
-    return pages.filter(F.col("page.Events").isNotNull())
+    pages = responses.filter((F.col("kind") == "events") & (F.col("http_status") == 200)).filter(is_json_object(F.col("body")))
+    return pages.filter(_events(F.col("body")).isNotNull())
+
+
+def _events(body: Column) -> Column:
+    """The items of a page's Events array as raw JSON texts."""
+    return F.coalesce(F.from_json(body, "Events array<string>", JSON_OPTIONS)["Events"], items_by_brackets(body, "Events"))
 
 
 def landed_events(responses: DataFrame) -> DataFrame:
-    """One row per event object with a non-empty text EventId, in each good page row."""
-    # The kinds of a page's elements tell an object from a string that holds one's text. They
-    # are null for a page on which an object repeats a member name; its texts then decide.
-    kinds = F.from_json("body", "Events array<variant>", JSON_OPTIONS)["Events"]
-    exploded = good_pages(responses).select(
-        "response_id", "fetched_at", F.transform(kinds, lambda v: F.schema_of_variant(v)).alias("kinds"),
-        F.posexplode("page.Events").alias("position", "event_json"),
-    )
-    is_object = F.col("event_json").rlike(r"^\s*\{") & F.coalesce(
-        F.get("kinds", F.col("position")).startswith("OBJECT"), F.lit(True)
+    """One row per event object with a non-empty text EventId, in each good page row.
+
+    Everything about a page's events is read in one array before the array is exploded: what
+    follows an explode would read the whole page again for every event.
+    """
+    texts = _events(F.col("body"))
+    # The kind of an item's EventId tells an object from a string that holds one's text. The kinds are
+    # null for a page with very deep values or on which an object repeats a member name; its texts then decide.
+    kinds = F.transform(
+        F.from_json("body", "Events array<variant>", VARIANT_OPTIONS)["Events"],
+        lambda v: F.coalesce(F.schema_of_variant(F.try_variant_get(v, "$.EventId", "variant")), F.lit("none")),
     )
+
+    def read(item: Column) -> Column:
+        text = item["text"]
+        own = text.rlike(r"^\s*\{") & string_member(text, "EventId").isNotNull()
+        return F.struct(
+            text.alias("event_json"), F.coalesce(item["kind"] == "STRING", own).alias("has_id"),
+            F.from_json(text, schemas.EVENT, JSON_OPTIONS).alias("ev"),
+        )
+
+    items = F.transform(F.arrays_zip(texts.alias("text"), F.coalesce(kinds, F.array()).alias("kind")), read)
     return (
-        exploded.filter(is_object)
-        .withColumn("ev", F.from_json("event_json", schemas.EVENT, JSON_OPTIONS))
-        .filter((F.col("ev.EventId") != "") & member_is_string(F.col("event_json"), "EventId"))
+        good_pages(responses)
+        .select("response_id", "fetched_at", F.posexplode(items).alias("position", "item"))
+        .filter(F.col("item.has_id") & (F.col("item.ev.EventId") != ""))
         .select(
             "response_id",
             F.col("position").cast("int").alias("position"),
             "fetched_at",
-            F.col("ev.EventId").alias("event_id"),
-            F.col("ev.BoxId").alias("box_id"),
-            F.col("ev.PartyId").alias("party_id"),
-            F.col("ev.EventDateTime").alias("event_time"),
-            F.col("ev.EventType").alias("event_type"),
-            "event_json",
+            F.col("item.ev.EventId").alias("event_id"),
+            F.col("item.ev.BoxId").alias("box_id"),
+            F.col("item.ev.PartyId").alias("party_id"),
+            F.col("item.ev.EventDateTime").alias("event_time"),
+            F.col("item.ev.EventType").alias("event_type"),
+            F.col("item.event_json").alias("event_json"),
         )
     )
 
@@ -162,10 +176,10 @@ def append_inbox(inbox: DataFrame, shredded: DataFrame) -> DataFrame:
 
 def advance_cursors(boxes: DataFrame, responses: DataFrame) -> DataFrame:
     """Each mailbox's cursor moved to the LastEventId of its newest good page."""
-    last = F.col("page.LastEventId")
+    last = string_member(F.col("body"), "LastEventId")
     newest = (
         good_pages(responses)
-        .filter((last != "") & member_is_string(F.col("body"), "LastEventId"))
+        .filter(last != "")
         .groupBy(id_key(F.col("box_id")).alias("box_key"))
         .agg(F.max_by(last, F.struct("fetched_at", "response_id")).alias("new_cursor"))
     )
@@ -180,16 +194,11 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
     parsed = distinct_responses(
         responses.filter((F.col("kind") == "body") & (F.col("http_status") == 200)).filter(is_json_object(F.col("body")))
     )
-    text = F.from_json("body", "Data struct<MessageBody: string>", JSON_OPTIONS)["Data"]["MessageBody"]
-    # The kind is read from short values alone; a long one is a text, an object or an array.
-    short = F.from_json("body", "Data struct<MessageBody: variant>", JSON_OPTIONS)["Data"]["MessageBody"]
-    is_text = F.coalesce(
-        F.when(F.length(text) < 1000, F.schema_of_variant(short) == "STRING").otherwise(~text.rlike(r"\A[\[{]")), F.lit(False)
-    )
+    text = string_member(F.col("body"), "Data", "MessageBody")
     raw = F.try_to_binary(text, F.lit("base64"))
     decoded = F.try_validate_utf8(raw.cast("string"))
     reason = (
-        F.when(~is_text, F.lit("no_body"))
+        F.when(text.isNull(), F.lit("no_body"))
         .when(~text.rlike(_BASE64) | raw.isNull(), F.lit("bad_base64"))
         .when(decoded.isNull(), F.lit("not_utf8"))
     )
@@ -203,7 +212,8 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
 
 def message_meta_id() -> Column:
     """EventContent.InboxMessageMeta.MessageId of an inbox row's event JSON."""
-    return F.get_json_object(F.col("event_json"), "$.EventContent.InboxMessageMeta.MessageId")
+    meta = F.from_json("event_json", "EventContent struct<InboxMessageMeta: struct<MessageId: string>>", JSON_OPTIONS)
+    return meta["EventContent"]["InboxMessageMeta"]["MessageId"]
 
 
 def good_bodies(decoded: DataFrame) -> DataFrame:
@@ -268,10 +278,8 @@ def newly_attached_ids(inbox: DataFrame, bodies: DataFrame) -> DataFrame:
 
 def plan_body_fetches(inbox: DataFrame, responses: DataFrame, cfg: EdiConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bodies still to fetch: pending supported messages with no document and no good body."""
-    meta = F.from_json(
-        F.get_json_object("event_json", "$.EventContent.InboxMessageMeta"), schemas.INBOX_MESSAGE_META
-    )
-    meta_text = F.get_json_object("event_json", "$.EventContent.InboxMessageMeta")
+    meta_text = F.from_json("event_json", schemas.EVENT, JSON_OPTIONS)["EventContent"]["InboxMessageMeta"]
+    meta = F.from_json(meta_text, schemas.INBOX_MESSAGE_META, JSON_OPTIONS)
     fmt = F.col("meta.MessageFormat")
     cands = (
         inbox.filter(~F.col("is_processed"))
