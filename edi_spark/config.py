@@ -64,11 +64,12 @@ class EdiConfig:
 
     supported_format: str = "EdiXml"
     purchase_order_type: str = "tp_StoreRequests"
+    status_draft: int = 1
     status_changed_or_rejected: int = 10
     status_confirmed: int = 11
     api_prefix: str = "/v1/boxes/"
-    # Mailbox used for a partner with no mapped mailbox; none unless a deployment names one.
-    default_box: str | None = None
+    # Mailbox of a partner with no mapped one.
+    default_box: str = "default"
     acknowledged_types: tuple[str, ...] = field(default=ACKNOWLEDGED_EVENT_TYPES)
 
 

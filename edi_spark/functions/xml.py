@@ -67,3 +67,8 @@ def is_well_formed(doc_text: Column, parsed: Column) -> Column:
 def first(c: Column) -> Column:
     """First item of a repeated element, null when absent."""
     return F.try_element_at(c, F.lit(1))
+
+
+def xml_text(c: Column) -> Column:
+    """A text without the characters that XML can't hold."""
+    return F.regexp_replace(c, r"[^\t\n\r\x{20}-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]", "")

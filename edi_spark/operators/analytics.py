@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edi_spark import config
+from edi_spark.config import EdiConfig
 from edi_spark.functions.gs1 import barcode_reason
 from edi_spark.functions.text import code_key, id_key, strip_ws
 from edi_spark.functions.times import parse_instant
@@ -18,7 +19,6 @@ from edi_spark.functions.times_utc import local_to_instant, utc_day, utc_hour_st
 from edi_spark.functions.xml import first
 
 
-
 def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
@@ -248,11 +248,7 @@ def response_latency_quantiles(headers: DataFrame, event_ts: DataFrame, sent_mes
     """
     from edi_spark.operators import matching
 
-    links = sent_messages.select(
-        "doc_name", "doc_date", "doc_type",
-        F.coalesce("doc_id", "original_doc_id").alias("doc_id"),
-    ).filter(F.col("doc_id").isNotNull())
-    links = links.filter(id_key(F.col("doc_type")) == purchase_order_type.lower())
+    links = matching.all_order_links(sent_messages, EdiConfig(purchase_order_type=purchase_order_type))
     heads = headers.select("event_id", F.lit("ORDRSP").alias("document_type"), "origin_number", "origin_date", "sender")
     m = matching.document_orders(heads.drop("sender"), links).filter(F.col("n_orders") == 1)
     timed = event_ts.filter(F.col("event_ts").isNotNull())
@@ -310,9 +306,7 @@ def unanswered_orders(purchase_orders: DataFrame, sent_messages: DataFrame, head
     """
     from edi_spark.operators import matching
 
-    links = sent_messages.select(
-        "doc_name", "doc_date", "doc_type", F.coalesce("doc_id", "original_doc_id").alias("doc_id"),
-    ).filter(F.col("doc_id").isNotNull() & (id_key(F.col("doc_type")) == purchase_order_type.lower()))
+    links = matching.all_order_links(sent_messages, EdiConfig(purchase_order_type=purchase_order_type))
     heads = headers.select("event_id", F.lit("ORDRSP").alias("document_type"), "origin_number", "origin_date")
     answered = matching.document_orders(heads, links).filter(F.col("n_orders") == 1).select("order_id").distinct()
     n_links = links.groupBy(F.col("doc_id").alias("order_id")).agg(F.count("*").cast("int").alias("n_links"))

@@ -185,6 +185,29 @@ def ordrsp_lines(docs: DataFrame) -> DataFrame:
     return type_lines(ordrsp_line_items(docs))
 
 
+def desadv_lines(docs: DataFrame) -> DataFrame:
+    """One row per line item of each despatch advice: barcode, quantity and its unit."""
+    body = first(F.col("doc.despatchAdvice"))
+    items = F.flatten(F.transform(F.coalesce(body["lineItems"], F.array()), lambda b: F.coalesce(b["lineItem"], F.array())))
+    quantity = first(F.col("li.despatchedQuantity"))
+    return _of_type(docs, config.DESADV).select("event_id", F.posexplode(items).alias("pos0", "li")).select(
+        "event_id", (F.col("pos0") + 1).cast("int").alias("line_pos"), first(F.col("li.gtin")).alias("gtin"),
+        read_decimal(quantity["_VALUE"]).alias("despatched_quantity"), quantity["_unitOfMeasure"].alias("quantity_unit"),
+    )
+
+
+def status_items(docs: DataFrame) -> DataFrame:
+    """One row per status item of each status report, with the message id of the report item that holds it."""
+    reports = F.coalesce(F.col("doc.reportItem"), F.array())
+    items = F.flatten(F.transform(reports, lambda r: F.transform(
+        F.coalesce(r["statusItem"], F.array()), lambda s: F.struct(first(r["messageId"]).alias("message_id"), s.alias("s"))
+    )))
+    return _of_type(docs, config.STSMSG).select("event_id", F.posexplode(items).alias("pos0", "i")).select(
+        "event_id", (F.col("pos0") + 1).cast("int").alias("item"), "i.message_id",
+        first(F.col("i.s.dateTime")).alias("status_time"), first(F.col("i.s.description")).alias("description"),
+    )
+
+
 def first_status_items(docs: DataFrame) -> DataFrame:
     """First status item of each status report, with its own report item's message id."""
     with_items = F.filter(

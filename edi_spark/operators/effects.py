@@ -8,7 +8,7 @@ produces the same ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edi_spark import config, schemas
@@ -77,14 +77,21 @@ def unlink_changed_orders(sent_messages: DataFrame, outcomes: DataFrame, cfg: Ed
     )
 
 
-def create_receipts(outcomes: DataFrame, desadv: DataFrame, events: DataFrame) -> DataFrame:
+def _receipt_id() -> Column:
+    return stable_id(F.lit("receipt"), F.col("event_id"))
+
+
+def despatched_orders(outcomes: DataFrame) -> DataFrame:
+    """Events whose despatch advice applied, with their order and mailbox."""
+    return outcomes.filter(F.col("outcome") == "despatched").select("event_id", F.col("doc_id").alias("order_id"), "box_id")
+
+
+def create_receipts(outcomes: DataFrame, desadv: DataFrame) -> DataFrame:
     """One goods-receipt header per applied despatch advice."""
-    d = outcomes.filter(F.col("outcome") == "despatched").select("event_id", F.col("doc_id").alias("order_id"))
     return (
-        d.join(desadv.select("event_id", "number", "date"), "event_id", "left")
-        .join(events.select("event_id", "box_id"), "event_id", "left")
+        despatched_orders(outcomes).join(desadv.select("event_id", "number", "date"), "event_id", "left")
         .select(
-            stable_id(F.lit("receipt"), F.col("event_id")).alias("receipt_id"),
+            _receipt_id().alias("receipt_id"),
             "event_id", "order_id", "box_id",
             F.col("number").alias("name"),
             F.col("date"),
@@ -92,6 +99,17 @@ def create_receipts(outcomes: DataFrame, desadv: DataFrame, events: DataFrame) -
     )
 
 
+def create_receipt_lines(lines: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One goods-receipt line per line of an applied despatch advice.
+
+    ``lines`` carry their order; ``candidates`` are the order lines they match (see
+    ``line_candidates``). A line without a match is kept.
+    """
+    return lines.join(candidates.select("event_id", "line_pos", "line_id"), ["event_id", "line_pos"], "left").select(
+        _receipt_id().alias("receipt_id"), "event_id", "line_pos", "order_id", "gtin", "despatched_quantity", "quantity_unit", "line_id"
+    )
+
+
 def change_notes(applied: DataFrame, outcomes: DataFrame, settings: DataFrame, order_type: DataFrame) -> DataFrame:
     """One audit note per matched line of an applied change.
 

@@ -147,22 +147,18 @@ def first_copies(events: DataFrame) -> DataFrame:
     )
 
 
-def existing_ids(inbox: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Candidate event ids already stored.
+def existing_ids(inbox: DataFrame, ids: DataFrame) -> DataFrame:
+    """The given event ids that are stored already.
 
-    Written as a semi join of the stored inbox against the candidates, so
-    that adaptive execution can broadcast the (small) candidate side and the
-    large inbox is only scanned and filtered, never shuffled.
+    Written as a semi join of the stored inbox against the ids, so that with a
+    broadcast of these the large inbox is only scanned, never shuffled.
     """
-    ids = candidates.select("event_id").distinct()
     return inbox.select("event_id").join(ids, "event_id", "left_semi").distinct()
 
 
-def append_inbox(inbox: DataFrame, shredded: DataFrame) -> DataFrame:
+def append_inbox(firsts: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """New events, one per event id not stored yet, ready to append unprocessed."""
-    firsts = first_copies(shredded)
-    new = firsts.join(existing_ids(inbox, firsts), "event_id", "left_anti")
-    return new.select(
+    return firsts.join(stored_ids, "event_id", "left_anti").select(
         "event_id",
         id_key(F.col("box_id")).alias("box_id"),
         "party_id",
@@ -189,11 +185,8 @@ def advance_cursors(boxes: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def decode_bodies(responses: DataFrame) -> DataFrame:
-    """Message-body responses decoded to XML text, with a reason when they cannot be."""
-    parsed = distinct_responses(
-        responses.filter((F.col("kind") == "body") & (F.col("http_status") == 200)).filter(is_json_object(F.col("body")))
-    )
+def landed_bodies(responses: DataFrame) -> DataFrame:
+    """Message-body responses decoded to XML text, with a reason when they cannot be; repeated rows are all there."""
     text = string_member(F.col("body"), "Data", "MessageBody")
     raw = F.try_to_binary(text, F.lit("base64"))
     decoded = F.try_validate_utf8(raw.cast("string"))
@@ -203,13 +196,21 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
         .when(decoded.isNull(), F.lit("not_utf8"))
     )
     doc = F.regexp_replace(decoded, r"^\x{FEFF}", "")
-    return parsed.select(
-        "response_id", "box_id", "message_id", "fetched_at",
-        F.when(reason.isNull(), doc).alias("document_xml"),
-        reason.alias("bad_reason"),
+    return (
+        responses.filter((F.col("kind") == "body") & (F.col("http_status") == 200)).filter(is_json_object(F.col("body")))
+        .select(
+            "response_id", "box_id", "message_id", "fetched_at",
+            F.when(reason.isNull(), doc).alias("document_xml"),
+            reason.alias("bad_reason"),
+        )
     )
 
 
+def decode_bodies(responses: DataFrame) -> DataFrame:
+    """Each message-body response decoded to XML text, with a reason when it cannot be."""
+    return distinct_responses(landed_bodies(responses))
+
+
 def message_meta_id() -> Column:
     """EventContent.InboxMessageMeta.MessageId of an inbox row's event JSON."""
     meta = F.from_json("event_json", "EventContent struct<InboxMessageMeta: struct<MessageId: string>>", JSON_OPTIONS)
@@ -224,16 +225,37 @@ def good_bodies(decoded: DataFrame) -> DataFrame:
     )
 
 
-def newest_bodies(bodies: DataFrame) -> DataFrame:
-    """Per (mailbox, message), the newest of the given good bodies."""
-    return bodies.groupBy("box_key", "msg_key").agg(
-        F.max_by("document_xml", F.struct("fetched_at", "response_id")).alias("fetched_xml")
+def _is_message() -> Column:
+    return F.coalesce(code_key(F.col("event_type")) == config.INBOX_MESSAGE_EVENT.lower(), F.lit(False))
+
+
+def message_keys(inbox: DataFrame, *columns: Column | str) -> DataFrame:
+    """Mailbox and message id of the inbox messages, with further columns."""
+    return inbox.filter(_is_message()).select(F.lower("box_id").alias("box_key"), message_meta_id().alias("msg_key"), *columns)
+
+
+def body_changes(inbox: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Which body replaces the stored document of which messages: keys and response id.
+
+    ``bodies`` are good bodies. The newest of each message counts. Only keys and digests are
+    shuffled, so documents that stay as they are never leave their task.
+    """
+    newest = bodies.groupBy("box_key", "msg_key").agg(
+        F.max_by(F.struct("response_id", F.md5("document_xml").alias("digest")), F.struct("fetched_at", "response_id")).alias("new")
+    )
+    stored = message_keys(inbox, F.md5("document_xml").alias("digest"))
+    return (
+        stored.join(newest, ["box_key", "msg_key"]).filter(~F.col("new.digest").eqNullSafe(F.col("digest")))
+        .select("box_key", "msg_key", F.col("new.response_id").alias("response_id")).distinct()
     )
 
 
-def newest_good_bodies(decoded: DataFrame) -> DataFrame:
-    """Per (mailbox, message), the newest body that decoded."""
-    return newest_bodies(good_bodies(decoded))
+def changed_bodies(bodies: DataFrame, changes: DataFrame) -> DataFrame:
+    """The documents that ``body_changes`` names: keys and ``fetched_xml``."""
+    return (
+        bodies.join(changes, ["box_key", "msg_key", "response_id"], "left_semi")
+        .select("box_key", "msg_key", F.col("document_xml").alias("fetched_xml")).dropDuplicates(["box_key", "msg_key"])
+    )
 
 
 def body_response_keys(responses: DataFrame) -> DataFrame:
@@ -245,35 +267,24 @@ def body_response_keys(responses: DataFrame) -> DataFrame:
     )
 
 
-def attach_bodies(inbox: DataFrame, decoded: DataFrame | None, cfg: EdiConfig = DEFAULT_CONFIG,
-                  bodies: DataFrame | None = None) -> DataFrame:
-    """Inbox rows (one per event id) with each message's decoded document stored.
+def attach_bodies(inbox: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Inbox rows (one per event id) with each message's new document stored (see ``changed_bodies``).
 
     Only inbox messages take part in the join; every other event passes by
-    it, so the join's shuffle covers documents alone.  ``bodies`` may be
-    given precomputed (see ``newest_good_bodies``) instead of ``decoded``.
+    it, so the join's shuffle covers documents alone.
     """
     events = inbox.dropDuplicates(["event_id"])
-    is_msg = code_key(F.col("event_type")) == config.INBOX_MESSAGE_EVENT.lower()
-    msgs = events.filter(is_msg).withColumn("msg_key", message_meta_id()).withColumn("box_key", F.lower("box_id"))
-    others = events.filter(~is_msg | F.col("event_type").isNull())
-    if bodies is None:
-        bodies = newest_good_bodies(decoded)
+    msgs = events.filter(_is_message()).withColumn("msg_key", message_meta_id()).withColumn("box_key", F.lower("box_id"))
     joined = msgs.join(bodies, ["box_key", "msg_key"], "left").withColumn(
         "document_xml", F.coalesce("fetched_xml", "document_xml")
     )
     cols = [f.name for f in schemas.INBOX]
-    return joined.select(*cols).unionByName(others.select(*cols))
+    return joined.select(*cols).unionByName(events.filter(~_is_message()).select(*cols))
 
 
 def newly_attached_ids(inbox: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Event ids whose stored document a landed body replaces (see ``attach_bodies``)."""
-    is_msg = code_key(F.col("event_type")) == config.INBOX_MESSAGE_EVENT.lower()
-    msgs = inbox.filter(is_msg).select(
-        "event_id", "document_xml", message_meta_id().alias("msg_key"), F.lower("box_id").alias("box_key")
-    )
-    j = msgs.join(bodies, ["box_key", "msg_key"], "inner")
-    return j.filter(~F.col("fetched_xml").eqNullSafe(F.col("document_xml"))).select("event_id").distinct()
+    """Event ids of the messages that a new document is for (see ``changed_bodies``)."""
+    return message_keys(inbox, "event_id").join(bodies.select("box_key", "msg_key"), ["box_key", "msg_key"], "left_semi").select("event_id").distinct()
 
 
 def plan_body_fetches(inbox: DataFrame, responses: DataFrame, cfg: EdiConfig = DEFAULT_CONFIG) -> DataFrame:

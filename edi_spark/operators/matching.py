@@ -24,6 +24,11 @@ def live_order_links(sent_messages: DataFrame, cfg: EdiConfig = DEFAULT_CONFIG)
     )
 
 
+def all_order_links(sent_messages: DataFrame, cfg: EdiConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Links of purchase orders, those that a change has cut included, with the order as ``doc_id``."""
+    return live_order_links(sent_messages.withColumn("doc_id", F.coalesce("doc_id", "original_doc_id")), cfg)
+
+
 def _link_keys(links: DataFrame) -> DataFrame:
     return links.select(
         code_key(F.col("doc_name")).alias("name_key"),

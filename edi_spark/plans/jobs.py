@@ -10,17 +10,18 @@ changes nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edi_spark import schemas
 from edi_spark.config import DEFAULT_CONFIG, EdiConfig
-from edi_spark.operators import effects, ingest
-from edi_spark.plans.ingest import IngestRun
-from edi_spark.plans.materialize import checkpoint_root, materialize
+from edi_spark.operators import effects, ingest, orders
+from edi_spark.plans.ingest import INBOX_COLUMNS, IngestRun
+from edi_spark.plans.materialize import checkpoint_root, discard, materialize, small_side
 from edi_spark.plans.process import OUTCOME_COLUMNS, InboxRun
-from edi_spark.plans.state import UPSERT_KEYS, StateStore
+from edi_spark.plans.state import UPSERT_KEYS, StaleState, StateStore
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
@@ -31,27 +32,45 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/edi-state/{label}-{uuid.uuid4().hex}"
 
 
+def _on_current_state(store: StateStore, batch_id: int | None, epoch: tuple[str, int] | None, run: Callable[[int], bool]) -> bool:
+    """Run a job on the state as it stands, and again when another batch was published meanwhile.
+
+    ``run`` gets the batch to read the tables at and publishes its own. Returns False for a replay.
+    """
+    while True:
+        if store.is_replay(epoch) or (batch_id is not None and store.is_committed(batch_id)):
+            return False
+        try:
+            return run(store.latest() or 0)
+        except StaleState:
+            continue
+
+
 def ingest_batch(store: StateStore, batch_id: int | None, responses: DataFrame, cfg: EdiConfig = DEFAULT_CONFIG,
                  keep_responses: bool = False, epoch: tuple[str, int] | None = None) -> bool:
     """Append a batch of landed responses' new events to the inbox and advance cursors."""
-    if store.is_replay(epoch):
-        return False
-    run = IngestRun(store.tables().replace(responses=responses), cfg)
-    appends = {"inbox": run.new_events, "quarantine": run.quarantine}
-    if keep_responses:
-        appends["responses"] = responses
-    return store.commit(batch_id, {"boxes": run.boxes_next}, appends, epoch=epoch)
+
+    def run(at: int) -> bool:
+        ing = IngestRun(store.tables(at).replace(responses=responses), cfg)
+        appends = {"inbox": ing.new_events, "quarantine": ing.quarantine}
+        if keep_responses:
+            appends["responses"] = responses
+        try:
+            return store.commit(batch_id, {"boxes": ing.boxes_next}, appends, epoch=epoch, read_at=at)
+        finally:
+            ing.release()
+
+    return _on_current_state(store, batch_id, epoch, run)
 
 
-def _process_commit(store: StateStore, batch_id: int | None, run: InboxRun, extra_snapshots: dict | None = None,
+def _process_commit(store: StateStore, batch_id: int | None, run: InboxRun, at: int, extra_snapshots: dict | None = None,
                     extra_appends: dict | None = None, epoch: tuple[str, int] | None = None) -> bool:
     """Publish a run: changed rows of the mutable tables as upserts, log rows as appends.
 
     A run's write is proportional to what it changed, not to the size of the
     inbox or of the order tables.
     """
-    batch_id = store.next_id() if batch_id is None else batch_id
-    errors = effects.new_errors(run.errors, store.log("errors"))
+    errors = effects.new_errors(run.errors, store.log("errors", at))
     upserts = {
         "inbox": run.inbox_changes,
         "order_lines": run.order_lines_changes,
@@ -59,16 +78,17 @@ def _process_commit(store: StateStore, batch_id: int | None, run: InboxRun, extr
         "sent_messages": run.sent_messages_changes,
     }
     appends = {
-        "outcomes": run.outcome_table().withColumn("batch_id", F.lit(batch_id).cast("long")),
+        "outcomes": run.outcome_table().withColumn("batch_id", F.lit(at + 1 if batch_id is None else batch_id).cast("long")),
         "errors": errors,
         "notes": run.notes,
         "receipts": run.receipts,
+        "receipt_lines": run.receipt_lines,
         "status_log": run.status_log,
         "delivery_reports": run.delivery_reports,
     }
     appends.update(extra_appends or {})
     try:
-        return store.commit(batch_id, extra_snapshots or {}, appends, upserts, epoch)
+        return store.commit(batch_id, extra_snapshots or {}, appends, upserts, epoch, read_at=at)
     finally:
         run.release()
 
@@ -76,10 +96,14 @@ def _process_commit(store: StateStore, batch_id: int | None, run: InboxRun, extr
 def process_batch(store: StateStore, batch_id: int | None, responses: DataFrame | None = None,
                   cfg: EdiConfig = DEFAULT_CONFIG) -> bool:
     """Process the pending inbox against the current state and publish every effect."""
-    tables = store.tables()
-    if responses is not None:
-        tables = tables.replace(responses=responses)
-    return _process_commit(store, batch_id, InboxRun(tables, cfg))
+
+    def run(at: int) -> bool:
+        tables = store.tables(at)
+        if responses is not None:
+            tables = tables.replace(responses=responses)
+        return _process_commit(store, batch_id, InboxRun(tables, cfg), at)
+
+    return _on_current_state(store, batch_id, None, run)
 
 
 def retry_batch(store: StateStore, batch_id: int | None, cfg: EdiConfig = DEFAULT_CONFIG) -> bool:
@@ -87,47 +111,90 @@ def retry_batch(store: StateStore, batch_id: int | None, cfg: EdiConfig = DEFAUL
     return process_batch(store, batch_id, None, cfg)
 
 
+def export_batch(store: StateStore, batch_id: int | None = None, cfg: EdiConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the message of every order that waits and is ready, and link it to its order.
+
+    Returns all waiting orders, so that those that are not ready can be looked into. A linked
+    order waits no longer, so running the job again sends nothing twice.
+    """
+    found: list[DataFrame] = []
+
+    def run(at: int) -> bool:
+        t = store.tables(at)
+        waiting = materialize(orders.outgoing_orders(
+            t.purchase_orders, t.order_lines, t.sent_messages, t.order_suppliers, t.units, t.settings, cfg
+        ))
+        found.append(waiting)
+        ready = waiting.filter("ready")
+        links = orders.order_links(ready, t.purchase_orders, cfg)
+        return store.commit(batch_id, {}, {"outgoing_messages": ready, "sent_messages": links}, read_at=at)
+
+    if not _on_current_state(store, batch_id, None, run):
+        raise ValueError(f"batch {batch_id} is published already")
+    return found[-1]
+
+
+def working_inbox(stored: DataFrame, new_events: DataFrame, new_bodies: DataFrame) -> DataFrame:
+    """The events that a micro-batch can change: pending ones, new ones and those a body landed for.
+
+    Bodies are fetched for pending messages, so the processed part of the stored inbox is only
+    looked at when a body came for none of these.
+    """
+    work = stored.filter(~F.col("is_processed")).select(*INBOX_COLUMNS).unionByName(new_events.select(*INBOX_COLUMNS))
+    keys = new_bodies.select("box_key", "msg_key").distinct()
+    others = materialize(keys.join(ingest.message_keys(work).distinct(), ["box_key", "msg_key"], "left_anti"))
+    if others.isEmpty():
+        return work
+    key = F.struct(F.lower("box_id").alias("box_key"), ingest.message_meta_id().alias("msg_key"))
+    late = (
+        stored.filter("is_processed").withColumn("key", key)
+        .join(small_side(others.select(F.struct("box_key", "msg_key").alias("key"))), "key", "left_semi")
+    )
+    return work.unionByName(late.select(*INBOX_COLUMNS))
+
+
 def ingest_and_process_batch(store: StateStore, batch_id: int | None, responses: DataFrame,
                              cfg: EdiConfig = DEFAULT_CONFIG, epoch: tuple[str, int] | None = None) -> bool:
     """One micro-batch of the stream: ingest its pages, then process the inbox, as one batch.
 
-    Raw responses are not kept.  The state keeps what later batches need from
+    It works on pending and new events alone; the stored inbox is filtered at the scan and never
+    shuffled.  Raw responses are not kept.  The state keeps what later batches need from
     them: the decoded good bodies (so a body that lands before its event is
     still found) and the keys of status-200 body responses.  Each body is
     decoded once, in the batch it lands in, and a batch reads back only the
     logged bodies of its pending messages and of the messages it has new
     bodies for.
     """
-    if store.is_replay(epoch) or (batch_id is not None and store.is_committed(batch_id)):
-        return False
-    before = store.tables()
-    if "boxes" not in before.overrides or "inbox" not in before.overrides:
-        raise ValueError("the state has no starting inbox and boxes")
     batch = responses.persist()
-    try:
+
+    def run(at: int) -> bool:
+        before = store.tables(at)
         ing = IngestRun(before.replace(responses=batch), cfg)
-        new_bodies = materialize(ingest.good_bodies(ingest.decode_bodies(batch)))
+        new_bodies = materialize(ingest.good_bodies(ingest.landed_bodies(batch)))
         new_keys = ingest.body_response_keys(batch)
+        inbox = materialize(working_inbox(before.inbox, ing.new_events, new_bodies))
         # Only bodies that can still matter are read back from the log: those of pending
         # messages, and older copies of this batch's bodies (so the newest still wins).
-        pending_keys = (
-            ing.inbox_next.filter(~F.col("is_processed"))
-            .select(F.lower("box_id").alias("box_key"), ingest.message_meta_id().alias("msg_key"))
-            .filter(F.col("msg_key").isNotNull())
-        )
-        wanted = pending_keys.unionByName(new_bodies.select("box_key", "msg_key")).distinct()
-        earlier = store.log("landed_bodies").join(wanted, ["box_key", "msg_key"], "left_semi")
-        bodies = earlier.unionByName(new_bodies)
-        keys = store.log("body_keys").join(pending_keys.distinct(), ["box_key", "msg_key"], "left_semi").unionByName(new_keys)
-        tables = before.replace(inbox=ing.inbox_next, boxes=ing.boxes_next, responses=batch)
-        run = InboxRun(tables, cfg, landed_bodies=bodies, body_keys=keys)
-        return _process_commit(
-            store, batch_id, run,
-            extra_snapshots={"boxes": ing.boxes_next},
-            extra_appends={"quarantine": ing.quarantine, "inbox": ing.new_events,
-                           "landed_bodies": new_bodies, "body_keys": new_keys},
-            epoch=epoch,
-        )
+        messages = ingest.message_keys(inbox).filter(F.col("msg_key").isNotNull())
+        wanted = materialize(messages.unionByName(new_bodies.select("box_key", "msg_key")).distinct())
+        bodies = store.log("landed_bodies", at).join(small_side(wanted), ["box_key", "msg_key"], "left_semi").unionByName(new_bodies)
+        keys = store.log("body_keys", at).join(small_side(wanted), ["box_key", "msg_key"], "left_semi").unionByName(new_keys)
+        tables = before.replace(inbox=inbox, responses=batch)
+        try:
+            return _process_commit(
+                store, batch_id, InboxRun(tables, cfg, landed_bodies=bodies, body_keys=keys), at,
+                extra_snapshots={"boxes": ing.boxes_next},
+                extra_appends={"quarantine": ing.quarantine, "inbox": ing.new_events,
+                               "landed_bodies": new_bodies, "body_keys": new_keys},
+                epoch=epoch,
+            )
+        finally:
+            ing.release()
+            for df in (new_bodies, inbox, wanted):
+                discard(df)
+
+    try:
+        return _on_current_state(store, batch_id, epoch, run)
     finally:
         batch.unpersist()
 
@@ -140,19 +207,24 @@ def outcomes_of(store: StateStore, batch_id: int | None = None) -> DataFrame:
     return log.filter(F.col("batch_id") == F.lit(batch_id)).select(*OUTCOME_COLUMNS)
 
 
-def compact_batch(store: StateStore, batch_id: int | None = None, tables: tuple[str, ...] | None = None) -> bool:
-    """Fold upserts and appends of tables and logs into fresh snapshots.
+def compact_state(store: StateStore) -> bool:
+    """Fold every state table and log into a snapshot; False when nothing was published since the last one.
 
     Tables with a key keep one row per key, logs keep every row but repeated body keys.
-    Reads after a compaction scan one snapshot per table and the batches since, so the
-    number of files they open does not grow with the age of the state.  It takes the next
-    batch id and may run between the micro-batches of a stream.
+    Reads then scan one folder per table and the batches since.  The snapshot holds the batches
+    published before it began; later ones stay on top of it, so it may run beside a stream.
+    Batches that it replaces are removed if this store object wrote them, since a process never
+    deletes what another one made; ``store.replaced()`` names the rest.
     """
-    names = tables or (*UPSERT_KEYS, *schemas.LOG_TABLES)
-    snapshots = {}
-    for name in names:
-        df = store.read(name)
+    upto = store.latest()
+    if upto is None or upto == store.last_snapshot():
+        return False
+    tables = {}
+    for name in (*UPSERT_KEYS, *schemas.LOG_TABLES):
+        df = store.read(name, upto)
         if df is not None:
             key = [UPSERT_KEYS[name]] if name in UPSERT_KEYS else ["box_key", "msg_key"] if name == "body_keys" else None
-            snapshots[name] = df.dropDuplicates(key) if key else df
-    return store.commit(batch_id, snapshots, {})
+            tables[name] = df.dropDuplicates(key) if key else df
+    done = store.snapshot(upto, tables)
+    store.remove_replaced()
+    return done

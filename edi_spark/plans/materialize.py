@@ -14,6 +14,9 @@ import tempfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from edi_spark.sources.files import Files
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
@@ -42,3 +45,23 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_root(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def discard(df: DataFrame) -> None:
+    """Remove what ``materialize`` stored for a frame, which can't be read afterwards."""
+    df.unpersist()
+    plan = df._jdf.queryExecution().logical()
+    if plan.getClass().getSimpleName() == "LogicalRDD" and (stored := plan.rdd().getCheckpointFile()).isDefined():
+        Files(df.sparkSession).remove(stored.get())
+
+
+#: Rows of a few short columns that may be broadcast: some 100 MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """A materialized frame of few columns, marked for broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    Spark doesn't know the size of a checkpoint, and would shuffle the other side of the join.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from edi_spark import config
 from edi_spark.config import DEFAULT_CONFIG, EdiConfig
 from edi_spark.operators import documents, effects, ingest, matching, reconcile, routing
-from edi_spark.plans.materialize import materialize
+from edi_spark.plans.materialize import discard, materialize, small_side
 from edi_spark.sources.tables import Tables
 
 OUTCOME_COLUMNS = ("event_id", "box_id", "event_ts", "outcome", "doc_type", "doc_id", "is_processed")
@@ -49,28 +49,25 @@ class InboxRun:
         return df
 
     def release(self) -> None:
-        """Drop the cached intermediates of this run."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        """Remove the stored intermediates of this run."""
+        while self._persisted:
+            discard(self._persisted.pop())
 
     # ------------------------------------------------------------- inputs
 
-    @cached_property
-    def decoded(self) -> DataFrame:
-        return ingest.decode_bodies(self.t.responses)
-
     @cached_property
     def bodies(self) -> DataFrame:
-        """Newest decoded body per (mailbox, message); shared by both uses of the inbox."""
-        if self._landed_bodies is not None:
-            return self._keep(ingest.newest_bodies(self._landed_bodies))
-        return self._keep(ingest.newest_good_bodies(self.decoded))
+        """The landed documents that differ from what their messages hold."""
+        good = self._landed_bodies
+        if good is None:
+            good = ingest.good_bodies(ingest.landed_bodies(self.t.responses))
+        changes = self._keep(ingest.body_changes(self.t.inbox, good))
+        return self._keep(ingest.changed_bodies(good, small_side(changes) if self.persist else changes))
 
     @cached_property
     def attached(self) -> DataFrame:
         """The inbox, one row per event, with fetched documents attached."""
-        return ingest.attach_bodies(self.t.inbox, None, self.cfg, bodies=self.bodies)
+        return ingest.attach_bodies(self.t.inbox, self.bodies)
 
     @cached_property
     def body_keys(self) -> DataFrame:
@@ -82,7 +79,7 @@ class InboxRun:
     def events(self) -> DataFrame:
         """Pending events with metadata, route, format check and parsed document."""
         # Stored copies of an event are equal, so the flag may be tested before they are removed.
-        pending = ingest.attach_bodies(self.t.inbox.filter(~F.col("is_processed")), None, self.cfg, bodies=self.bodies)
+        pending = ingest.attach_bodies(self.t.inbox.filter(~F.col("is_processed")), self.bodies)
         ev = documents.add_event_meta(pending).withColumn("route", routing.route_column(self.cfg))
         ev = ev.withColumn("format_ok", routing.format_passes(self.cfg))
         ev = ev.withColumn("box_key", F.lower("box_id")).withColumn("msg_key", F.col("message_id"))
@@ -296,7 +293,12 @@ class InboxRun:
 
     @cached_property
     def receipts(self) -> DataFrame:
-        return effects.create_receipts(self.outcomes, self.desadv_headers, self.outcomes)
+        return effects.create_receipts(self.outcomes, self.desadv_headers)
+
+    @cached_property
+    def receipt_lines(self) -> DataFrame:
+        lines = documents.desadv_lines(self.events).join(effects.despatched_orders(self.outcomes).drop("box_id"), "event_id")
+        return effects.create_receipt_lines(lines, matching.line_candidates(lines, self.t.order_lines, self.t.settings))
 
     @cached_property
     def notes(self) -> DataFrame:
@@ -337,7 +339,13 @@ class InboxRun:
         done = self.outcomes.filter("is_processed").select("event_id")
         ids = done.unionByName(ingest.newly_attached_ids(self.t.inbox, self.bodies)).distinct()
         rows = self.t.inbox.join(ids, "event_id", "left_semi")
-        return effects.mark_processed(ingest.attach_bodies(rows, None, self.cfg, bodies=self.bodies), self.outcomes)
+        return effects.mark_processed(ingest.attach_bodies(rows, self.bodies), self.outcomes)
+
+    @cached_property
+    def attached_changes(self) -> DataFrame:
+        """Inbox rows that are given a new document."""
+        rows = self.t.inbox.join(ingest.newly_attached_ids(self.t.inbox, self.bodies), "event_id", "left_semi")
+        return ingest.attach_bodies(rows, self.bodies)
 
     @cached_property
     def order_lines_changes(self) -> DataFrame:

@@ -1,41 +1,39 @@
 """Versioned table state on plain Parquet, published a batch at a time.
 
-Parquet tables cannot be updated in place, so each batch writes its tables
-under ``<root>/batch=<id>/attempt=<uuid>/<table>`` and then publishes them
-with one small marker file, ``<root>/batch=<id>/_COMMITTED``, that names the
-attempt.  Readers only see committed batches, so a batch is visible whole or
-not at all; a crash before the marker leaves the previous state in force,
-and a rerun writes a fresh attempt.  Replaying a committed batch is a no-op.
-The marker also names the stream and epoch that a batch came from, so a
-stream recognises its own replays whatever other jobs publish in between.
-Nothing is ever deleted.
-
-A batch replaces a table (a *snapshot*), extends it (an *append*) or
-replaces some of its rows by key (an *upsert*).  A table's current content
-is the newest snapshot (or the starting table), plus every append committed
-after it, with rows replaced by the newest upsert of their key.  Upserts
-keep a run's write proportional to what it changed: the merge on read is an
-anti join of the large base against the (small) set of upserted keys, which
-adaptive execution broadcasts, so the base is scanned but never shuffled or
-rewritten.  Writing a snapshot (a compaction) folds the upserts back in.
+Parquet tables cannot be updated in place, so each batch writes its tables to a folder
+of its own, ``<root>/data/<attempt>/<table>``, and then publishes them with one small
+marker file, ``<root>/batches/<id>``, that names the folder and what lies in it.  Readers
+only see published batches, so a batch is visible whole or not at all; a crash before the
+marker leaves the previous state in force, and a rerun writes a fresh attempt.  Replaying
+a published batch is a no-op.  The marker also names the stream and epoch that a batch came
+from, so a stream recognises its own replays whatever other jobs publish in between.
+
+A batch replaces a table, extends it (an *append*) or replaces some of its rows by key
+(an *upsert*).  Upserts keep a run's write proportional to what it changed: the merge on
+read is an anti join of the large base against the (small) set of upserted keys.
+
+A *snapshot*, ``<root>/snapshots/<id>``, folds every batch up to that id.  Readers start
+from the newest one and apply the batches after it, so a batch that is published while a
+snapshot is written is never lost.
+
+Publishing is conditional: an id can be taken once.  A run names the batch its tables were
+read at, and fails with :class:`StaleState` when another batch was published since.
 """
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
-from dataclasses import dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edi_spark import schemas
+from edi_spark.sources.files import Files
 from edi_spark.sources.tables import Tables, read_table
 
-_BATCH = re.compile(r"^batch=(\d+)$")
-MARKER = "_COMMITTED"
-
 # Key of each table that batches may upsert.
 UPSERT_KEYS = {
     "inbox": "event_id",
@@ -46,54 +44,16 @@ UPSERT_KEYS = {
 }
 
 
-def _all_schemas() -> dict:
-    out = dict(schemas.TABLES)
-    out.update(schemas.LOG_TABLES)
-    return out
-
-
-@dataclass
-class _Fs:
-    """Minimal access to the cluster file system through Hadoop's API."""
-
-    spark: SparkSession
-
-    def _path(self, p: str):
-        jvm = self.spark._jvm
-        return jvm.org.apache.hadoop.fs.Path(p)
-
-    def _fs(self, p: str):
-        conf = self.spark._jsc.hadoopConfiguration()
-        return self._path(p).getFileSystem(conf)
+class StaleState(RuntimeError):
+    """Another batch was published after the tables of a run were read; run it again."""
 
-    def exists(self, p: str) -> bool:
-        return bool(self._fs(p).exists(self._path(p)))
 
-    def list_names(self, p: str) -> list[str]:
-        if not self.exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))]
-
-    def write_text(self, p: str, text: str) -> None:
-        out = self._fs(p).create(self._path(p), False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def read_text(self, p: str) -> str:
-        fs = self._fs(p)
-        stream = fs.open(self._path(p))
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            line = reader.readLine()
-            return "" if line is None else str(line)
-        finally:
-            stream.close()
+def _all_schemas() -> dict:
+    return {**schemas.TABLES, **schemas.LOG_TABLES}
 
 
 class StateStore:
-    """Committed batches of table snapshots and appends under one root folder.
+    """Published batches and snapshots of tables and logs under one root folder.
 
     ``base`` is the folder of the starting tables; it is only read.
     """
@@ -104,84 +64,96 @@ class StateStore:
         self.root = root.rstrip("/")
         self.base = base
         self.base_excludes = set(base_excludes)
-        self.fs = _Fs(spark)
-
-    def _batch_dir(self, batch_id: int) -> str:
-        return f"{self.root}/batch={batch_id}"
+        self.files = Files(spark)
+        self._markers: dict[str, dict] = {}  # a marker never changes once it is whole
+        self._made: dict[str, str] = {}  # folders this object wrote, by the marker that names them
+
+    # ------------------------------------------------------------- markers
+
+    def _listed(self, kind: str) -> dict[int, dict]:
+        """Markers of one kind (``batches`` or ``snapshots``) by id, ascending: one listing, new ones read."""
+        found = {}
+        for name in self.files.names(f"{self.root}/{kind}"):
+            path = f"{self.root}/{kind}/{name}"
+            if name.isdigit() and path not in self._markers:
+                text = self.files.read_text(path)
+                if not text.endswith("}"):
+                    continue  # still being written
+                self._markers[path] = json.loads(text)
+            if name.isdigit():
+                found[int(name)] = self._markers[path]
+        return dict(sorted(found.items()))
 
     def committed(self) -> list[int]:
-        """Ids of committed batches, ascending."""
-        ids = []
-        for name in self.fs.list_names(self.root):
-            m = _BATCH.match(name)
-            if m and self.fs.exists(f"{self.root}/{name}/{MARKER}"):
-                ids.append(int(m.group(1)))
-        return sorted(ids)
+        """Ids of published batches that no snapshot has replaced and removed, ascending."""
+        return list(self._listed("batches"))
 
     def is_committed(self, batch_id: int) -> bool:
-        return self.fs.exists(f"{self._batch_dir(batch_id)}/{MARKER}")
+        return batch_id <= self.last_snapshot() or batch_id in self._listed("batches")
+
+    def last_snapshot(self) -> int:
+        """The batch that the newest snapshot reaches to, 0 if there is none."""
+        return max(self._listed("snapshots"), default=0)
 
     def latest(self) -> int | None:
-        ids = self.committed()
-        return ids[-1] if ids else None
+        """The newest published batch."""
+        return max(max(self._listed("batches"), default=0), self.last_snapshot()) or None
 
     def next_id(self) -> int:
         """The id for a new batch."""
         return (self.latest() or 0) + 1
 
-    def _marker(self, batch_id: int) -> list[str]:
-        """The attempt that a batch published and, for a stream's batch, the stream and its epoch."""
-        return self.fs.read_text(f"{self._batch_dir(batch_id)}/{MARKER}").split()
-
     def last_epoch(self, stream: str) -> int | None:
         """The newest epoch that a stream has published, None if there is none."""
-        for batch_id in reversed(self.committed()):
-            marker = self._marker(batch_id)
-            if marker[1:2] == [stream]:
-                return int(marker[2])
-        return None
+        markers = [*self._listed("batches").values(), *self._listed("snapshots").values()]
+        return max((m["epochs"][stream] for m in markers if stream in m["epochs"]), default=None)
 
     def is_replay(self, epoch: tuple[str, int] | None) -> bool:
         """True when a stream's epoch, given as (stream, number), is published already."""
         last = self.last_epoch(epoch[0]) if epoch else None
         return last is not None and epoch[1] <= last
 
-    def _attempt_dir(self, batch_id: int) -> str:
-        return f"{self._batch_dir(batch_id)}/attempt={self._marker(batch_id)[0]}"
+    # ------------------------------------------------------------- reading
 
-    def _parts(self, batch_id: int) -> set[str]:
-        return set(self.fs.list_names(self._attempt_dir(batch_id)))
+    def _frame(self, name: str, marker: dict, part: str) -> DataFrame | None:
+        if part not in marker["parts"]:
+            return None
+        return self.spark.read.schema(_all_schemas()[name]).parquet(f"{self.root}/data/{marker['attempt']}/{part}")
 
     def read(self, name: str, as_of: int | None = None) -> DataFrame | None:
-        """A table as of a committed batch (default: the newest)."""
-        schema = _all_schemas()[name]
-        ids = [b for b in self.committed() if as_of is None or b <= as_of]
+        """A table as of a published batch (default: the newest)."""
         start: DataFrame | None = None
+        since, batches = 0, self._listed("batches")
+        for covered, marker in reversed(self._listed("snapshots").items()):
+            if as_of is None or covered <= as_of:
+                since, start = covered, self._frame(name, marker, name)
+                break
+            if any(b <= as_of and b not in batches for b in marker["covers"]):
+                raise StaleState(f"the batches up to {as_of} are folded and removed")
         appends: list[DataFrame] = []
         upserts: list[DataFrame] = []
-        for b in reversed(ids):
-            parts = self._parts(b)
-            d = self._attempt_dir(b)
-            if name in parts:
-                # A snapshot already holds what its own batch appended or upserted.
-                start = self.spark.read.schema(schema).parquet(f"{d}/{name}")
+        for b, marker in reversed(batches.items()):
+            if b <= since or (as_of is not None and b > as_of):
+                continue
+            whole = self._frame(name, marker, name)
+            if whole is not None:  # it already holds what its own batch appended or upserted
+                start = whole
                 break
-            if f"{name}.append" in parts:
-                appends.append(self.spark.read.schema(schema).parquet(f"{d}/{name}.append"))
-            if f"{name}.upsert" in parts:
-                up = self.spark.read.schema(schema).parquet(f"{d}/{name}.upsert")
-                upserts.append(up.withColumn("_batch", F.lit(b)))
+            if (more := self._frame(name, marker, f"{name}.append")) is not None:
+                appends.append(more)
+            if (more := self._frame(name, marker, f"{name}.upsert")) is not None:
+                upserts.append(more.withColumn("_batch", F.lit(b)))
         if start is None and self.base is not None and name in schemas.TABLES and name not in self.base_excludes:
             start = read_table(self.spark, self.base, name)
         frames = ([start] if start is not None else []) + list(reversed(appends))
         if not frames and not upserts:
             return None
         if not upserts:
-            return reduce(lambda a, b: a.unionByName(b), frames)
+            return reduce(DataFrame.unionByName, frames)
         key = UPSERT_KEYS[name]
-        cols = [f.name for f in schema]
+        cols = [f.name for f in _all_schemas()[name]]
         newest = (
-            reduce(lambda a, b: a.unionByName(b), upserts)
+            reduce(DataFrame.unionByName, upserts)
             .groupBy(key)
             .agg(F.max_by(F.struct(*[c for c in cols if c != key]), F.col("_batch")).alias("_row"))
             .select(key, "_row.*")
@@ -189,57 +161,103 @@ class StateStore:
         )
         if not frames:
             return newest
-        base = reduce(lambda a, b: a.unionByName(b), frames)
-        kept = base.join(newest.select(key), key, "left_anti")
-        return kept.unionByName(newest)
+        base = reduce(DataFrame.unionByName, frames)
+        # The keys are read again: from the merged rows they would drag every column along.
+        keys = reduce(DataFrame.unionByName, upserts).select(key)
+        return base.join(keys, key, "left_anti").select(*cols).unionByName(newest)
 
     def read_batch(self, name: str, batch_id: int) -> DataFrame | None:
-        """Only what one committed batch wrote for a table (its snapshot, append or upsert)."""
-        if not self.is_committed(batch_id):
-            return None
-        schema = _all_schemas()[name]
-        d = self._attempt_dir(batch_id)
-        parts = self._parts(batch_id)
-        for part in (name, f"{name}.append", f"{name}.upsert"):
-            if part in parts:
-                return self.spark.read.schema(schema).parquet(f"{d}/{part}")
-        return None
+        """Only what one published batch wrote for a table (all of it, an append or an upsert)."""
+        marker = self._listed("batches").get(batch_id)
+        parts = (self._frame(name, marker, part) for part in (name, f"{name}.append", f"{name}.upsert")) if marker else ()
+        return next((part for part in parts if part is not None), None)
 
     def tables(self, as_of: int | None = None) -> Tables:
-        """The input tables as of a committed batch, for a new run."""
-        overrides = {}
-        for name in schemas.TABLES:
-            df = self.read(name, as_of)
-            if df is not None:
-                overrides[name] = df
-        return Tables(self.spark, None, overrides)
+        """The input tables as of a published batch, for a new run."""
+        at = (self.latest() or 0) if as_of is None else as_of
+        return Tables(self.spark, read=lambda name: self.read(name, at))
 
     def log(self, name: str, as_of: int | None = None) -> DataFrame:
         """A log table (all appends so far); empty with its schema when none."""
         df = self.read(name, as_of)
-        if df is None:
-            df = self.spark.createDataFrame([], _all_schemas()[name])
-        return df
+        return self.spark.createDataFrame([], _all_schemas()[name]) if df is None else df
+
+    # ------------------------------------------------------------- writing
+
+    def _write(self, parts: dict[str, DataFrame]) -> dict:
+        attempt = uuid.uuid4().hex
+        for part, df in parts.items():
+            df.write.parquet(f"{self.root}/data/{attempt}/{part}")
+        return {"attempt": attempt, "parts": sorted(parts)}
+
+    def _publish(self, kind: str, number: int, marker: dict) -> bool:
+        """Write a marker unless the id is taken."""
+        path = f"{self.root}/{kind}/{number}"
+        try:
+            self.files.write_new(path, json.dumps(marker))
+        except Py4JJavaError:
+            if self.files.exists(path):
+                return False
+            raise
+        self._made[path] = f"{self.root}/data/{marker['attempt']}"
+        return True
 
     def commit(self, batch_id: int | None, snapshots: dict[str, DataFrame], appends: dict[str, DataFrame],
-               upserts: dict[str, DataFrame] | None = None, epoch: tuple[str, int] | None = None) -> bool:
-        """Write and publish one batch; returns False when it was already committed.
+               upserts: dict[str, DataFrame] | None = None, epoch: tuple[str, int] | None = None,
+               read_at: int | None = None) -> bool:
+        """Write and publish one batch; returns False when it was already published.
 
-        Without a batch id the batch takes the next one.  ``epoch`` names the stream and the
-        micro-batch it comes from; a stream's batch is known by that, not by its id.
+        ``epoch`` names the stream and the micro-batch it comes from; a stream's batch is known by
+        that, not by its id.  Without a batch id the batch takes the next free one, or, when
+        ``read_at`` names the batch its tables were read at, the one after that or none.
         """
         if self.is_replay(epoch) or (batch_id is not None and self.is_committed(batch_id)):
             return False
-        batch_id = self.next_id() if batch_id is None else batch_id
-        attempt = uuid.uuid4().hex
-        d = f"{self._batch_dir(batch_id)}/attempt={attempt}"
-        for name, df in snapshots.items():
-            df.write.mode("errorifexists").parquet(f"{d}/{name}")
-        for name, df in appends.items():
-            df.write.mode("errorifexists").parquet(f"{d}/{name}.append")
-        for name, df in (upserts or {}).items():
-            if name not in UPSERT_KEYS:
-                raise ValueError(f"table {name} has no upsert key")
-            df.write.mode("errorifexists").parquet(f"{d}/{name}.upsert")
-        self.fs.write_text(f"{self._batch_dir(batch_id)}/{MARKER}", " ".join([attempt, *map(str, epoch or ())]))
+        if unknown := set(upserts or {}) - set(UPSERT_KEYS):
+            raise ValueError(f"tables without an upsert key: {sorted(unknown)}")
+        marker = self._write({
+            **snapshots, **{f"{n}.append": df for n, df in appends.items()}, **{f"{n}.upsert": df for n, df in (upserts or {}).items()},
+        })
+        marker["epochs"] = dict([epoch]) if epoch else {}
+        if batch_id is not None:
+            return self._publish("batches", batch_id, marker)
+        if read_at is not None:
+            if (self.latest() or 0) != read_at or not self._publish("batches", read_at + 1, marker):
+                raise StaleState(f"batch {read_at + 1} was published meanwhile")
+            return True
+        while not self._publish("batches", self.next_id(), marker):
+            pass
         return True
+
+    def snapshot(self, upto: int, tables: dict[str, DataFrame]) -> bool:
+        """Publish tables that hold all batches up to ``upto``; False when there is such a snapshot."""
+        if upto in self._listed("snapshots"):
+            return False
+        covered = {b: m for b, m in self._listed("batches").items() if b <= upto}
+        epochs: dict[str, int] = {}
+        for marker in (*covered.values(), *self._listed("snapshots").values()):
+            for stream, number in marker["epochs"].items():
+                epochs[stream] = max(number, epochs.get(stream, number))
+        return self._publish("snapshots", upto, {**self._write(tables), "epochs": epochs, "covers": list(covered)})
+
+    def replaced(self) -> list[str]:
+        """Marker files of the batches and snapshots that the newest snapshot replaces."""
+        last = self.last_snapshot()
+        return [f"{self.root}/batches/{b}" for b in self._listed("batches") if b <= last] + [
+            f"{self.root}/snapshots/{b}" for b in self._listed("snapshots") if b < last
+        ]
+
+    def remove_replaced(self) -> list[str]:
+        """Remove what the newest snapshot replaces and this object wrote; returns what others wrote.
+
+        Frames read before the snapshot lose their files, so no run may be under way.
+        """
+        left = []
+        for marker in self.replaced():
+            if marker not in self._made:
+                left.append(marker)
+                continue
+            self.files.remove(marker)  # first, so that nobody looks for the data
+            self.files.remove(self._made.pop(marker))
+            del self._markers[marker]
+        return left

@@ -9,17 +9,22 @@ the job published; the input folder is only read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edi_spark.config import DEFAULT_CONFIG, ORDRSP
+from edi_spark.config import DEFAULT_CONFIG, DESADV, ORDRSP, STSMSG
 from edi_spark.functions.times import parse_instant
-from edi_spark.operators import analytics, documents, ingest, matching, payloads, reconcile, routing
+from edi_spark.operators import (
+    analytics, chains, documents, ingest, matching, orders, payloads, prices, reconcile, recovery, routing,
+)
 from edi_spark.plans import jobs
 from edi_spark.plans.documents import inbox_documents
 from edi_spark.plans.ingest import IngestRun
+from edi_spark.plans.materialize import materialize
 from edi_spark.plans.process import OUTCOME_COLUMNS, InboxRun
-from edi_spark.plans.state import StateStore
+from edi_spark.plans.state import UPSERT_KEYS, StateStore
 from edi_spark.sources.tables import load_tables, table_path
 
 
@@ -27,9 +32,14 @@ def _run(spark: SparkSession, path: str) -> InboxRun:
     return InboxRun(load_tables(spark, path))
 
 
+def _fresh_store(spark: SparkSession, path: str, label: str) -> StateStore:
+    """An empty state folder over the folder's tables."""
+    return StateStore(spark, jobs.run_folder(spark, label), base=path)
+
+
 def _processed(spark: SparkSession, path: str, label: str = "process") -> StateStore:
     """Run one processing batch over the folder's tables into a fresh state folder."""
-    store = StateStore(spark, jobs.run_folder(spark, label), base=path)
+    store = _fresh_store(spark, path, label)
     jobs.process_batch(store, 1)
     return store
 
@@ -60,8 +70,10 @@ def triage_responses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def quarantine_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Successful responses with whether their body is one JSON object, and why not."""
-    return ingest.quarantine_payloads(load_tables(spark, path).responses)
+    """Writes unreadable bodies to the quarantine; returns every successful response with its verdict."""
+    checked = materialize(ingest.quarantine_payloads(load_tables(spark, path).responses))
+    _fresh_store(spark, path, "quarantine").commit(1, {}, {"quarantine": checked.filter(~F.col("good"))})
+    return checked
 
 
 def shred_events(spark: SparkSession, path: str) -> DataFrame:
@@ -70,19 +82,22 @@ def shred_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_inbox(spark: SparkSession, path: str) -> DataFrame:
-    """Newly landed events the inbox does not hold yet."""
-    return IngestRun(load_tables(spark, path)).new_events
+    """Appends newly landed events to the inbox and returns them."""
+    store = _fresh_store(spark, path, "append")
+    store.commit(1, {}, {"inbox": IngestRun(store.tables()).new_events})
+    return store.read_batch("inbox", 1)
 
 
 def advance_cursors(spark: SparkSession, path: str) -> DataFrame:
-    """Mailbox cursors after the landed pages."""
-    t = load_tables(spark, path)
-    return ingest.advance_cursors(t.boxes, t.responses)
+    """Writes the mailbox cursors that the landed pages give and returns the table."""
+    store = _fresh_store(spark, path, "cursors")
+    store.commit(1, {"boxes": IngestRun(store.tables()).boxes_next}, {})
+    return store.read("boxes")
 
 
 def ingest_event_pages(spark: SparkSession, path: str) -> DataFrame:
     """Runs the ingest job and returns the next inbox it published."""
-    store = StateStore(spark, jobs.run_folder(spark, "ingest"), base=path)
+    store = _fresh_store(spark, path, "ingest")
     jobs.ingest_batch(store, 1, load_tables(spark, path).responses)
     return store.read("inbox").dropDuplicates(["event_id"])
 
@@ -99,8 +114,10 @@ def decode_bodies(spark: SparkSession, path: str) -> DataFrame:
 
 
 def attach_bodies(spark: SparkSession, path: str) -> DataFrame:
-    """The inbox with fetched documents attached."""
-    return _run(spark, path).attached
+    """Stores fetched documents on their inbox messages and returns the inbox."""
+    store = _fresh_store(spark, path, "attach")
+    store.commit(1, {}, {}, {"inbox": InboxRun(store.tables()).attached_changes})
+    return store.read("inbox").dropDuplicates(["event_id"])
 
 
 def event_meta(spark: SparkSession, path: str) -> DataFrame:
@@ -108,11 +125,11 @@ def event_meta(spark: SparkSession, path: str) -> DataFrame:
     return documents.event_meta(load_tables(spark, path).inbox.dropDuplicates(["event_id"]))
 
 
-def partner_boxes(spark: SparkSession, path: str) -> DataFrame:
+def partner_boxes(spark: SparkSession, path: str, default_box: str = DEFAULT_CONFIG.default_box) -> DataFrame:
     """Each trading partner's mailboxes, or the default mailbox."""
     t = load_tables(spark, path)
     docs = documents.parse_documents(t.inbox.dropDuplicates(["event_id"]).filter(F.col("document_xml").isNotNull()))
-    return matching.partner_boxes(t.partner_mapping, docs, DEFAULT_CONFIG.default_box)
+    return matching.partner_boxes(t.partner_mapping, docs, default_box)
 
 
 def json_to_xml(spark: SparkSession, path: str) -> DataFrame:
@@ -243,7 +260,7 @@ def process_inbox(spark: SparkSession, path: str) -> DataFrame:
 
 def retry_failed_events(spark: SparkSession, path: str) -> DataFrame:
     """Reprocesses stored pending events with no new feed input; returns the outcomes."""
-    store = StateStore(spark, jobs.run_folder(spark, "retry"), base=path)
+    store = _fresh_store(spark, path, "retry")
     jobs.retry_batch(store, 1)
     return store.read_batch("outcomes", 1).select(*OUTCOME_COLUMNS)
 
@@ -290,6 +307,52 @@ def create_receipts(spark: SparkSession, path: str) -> DataFrame:
     return _published(spark, path, "receipts")
 
 
+def receipt_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Goods-receipt lines the processing job appended."""
+    return _published(spark, path, "receipt_lines")
+
+
+def export_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Processes the inbox, then sends every order that waits; returns these orders, ready or not."""
+    return jobs.export_batch(_processed(spark, path), 2)
+
+
+def recover_blocked_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Order lines that unmatched response lines mean by their product's catalogue barcode."""
+    run = _run(spark, path)
+    unmatched = run.unmatched_lines.join(run.changed_events, "event_id")
+    return recovery.lines_by_catalogue(unmatched, run.t.order_lines, run.t.products)
+
+
+def recover_unmatched_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The order that documents without exactly one most likely answer."""
+    run = _run(spark, path)
+    senders = run.ordrsp_headers.select("event_id", "sender").unionByName(run.desadv_headers.select("event_id", "sender"))
+    gtins = run.ordrsp_lines.select("event_id", "gtin").unionByName(documents.desadv_lines(run.events).select("event_id", "gtin"))
+    return recovery.orders_by_products(
+        run.unmatched_documents.join(senders, "event_id"), gtins, matching.live_order_links(run.t.sent_messages),
+        run.t.order_suppliers, run.t.order_lines, run.t.products,
+    )
+
+
+def source_shortfalls(spark: SparkSession, path: str) -> DataFrame:
+    """Another supplier for every quantity that suppliers cut or rejected in the run."""
+    run = _run(spark, path)
+    missing = prices.missing_volumes(run.t.order_lines, run.order_lines_changes, run.outcomes)
+    return prices.source_shortfalls(missing, run.t.order_suppliers, run.t.past_lines)
+
+
+def compact_state(spark: SparkSession, path: str) -> DataFrame:
+    """Ingests, processes, folds the state into snapshots, and counts the rows of each table."""
+    store = _fresh_store(spark, path, "fold")
+    jobs.ingest_batch(store, 1, load_tables(spark, path).responses)
+    jobs.process_batch(store, 2)
+    jobs.compact_state(store)
+    names = (*UPSERT_KEYS, "errors", "notes", "receipts", "status_log", "delivery_reports")
+    counts = [store.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def change_notes(spark: SparkSession, path: str) -> DataFrame:
     """Audit notes the processing job appended."""
     return _published(spark, path, "notes")
@@ -312,7 +375,7 @@ def error_log(spark: SparkSession, path: str) -> DataFrame:
 
 def inbox_compaction(spark: SparkSession, path: str) -> DataFrame:
     """Replaces the inbox with one row per event and returns the table written."""
-    store = StateStore(spark, jobs.run_folder(spark, "compact"), base=path)
+    store = _fresh_store(spark, path, "compact")
     store.commit(1, {"inbox": analytics.inbox_compaction(load_tables(spark, path).inbox)}, {})
     return store.read("inbox")
 
@@ -387,6 +450,24 @@ def unanswered_orders(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def supplier_price_history(spark: SparkSession, path: str) -> DataFrame:
+    """Versions of each supplier's quoted price per barcode, with the time each held."""
+    _, docs = _history(spark, path, ORDRSP)
+    return prices.supplier_price_history(documents.ordrsp_headers(docs), documents.ordrsp_lines(docs), docs.select("event_id", "event_ts"))
+
+
+def order_fulfilment(spark: SparkSession, path: str) -> DataFrame:
+    """Ordered, confirmed, despatched and missing quantities per order and barcode."""
+    t, docs = _history(spark, path, ORDRSP, DESADV)
+    return orders.order_fulfilment(docs, t.sent_messages)
+
+
+def order_timeline(spark: SparkSession, path: str) -> DataFrame:
+    """Everything suppliers sent about each order, in time order."""
+    t, docs = _history(spark, path, ORDRSP, DESADV, STSMSG)
+    return orders.order_timeline(docs, t.sent_messages)
+
+
 def pending_backlog(spark: SparkSession, path: str) -> DataFrame:
     """Per mailbox: pending events, documents, stored bodies and the oldest."""
     return analytics.pending_backlog(routing.pending_events(load_tables(spark, path).inbox))
@@ -438,20 +519,16 @@ def payload_key_inventory(spark: SparkSession, path: str) -> DataFrame:
 
 def cursor_chains(spark: SparkSession, path: str) -> DataFrame:
     """Each good page placed on its mailbox's cursor chain."""
-    from edi_spark.operators.chains import cursor_chains as chains
-
     t = load_tables(spark, path)
-    return chains(t.boxes, t.responses)
-
-
+    return chains.cursor_chains(t.boxes, t.responses)
 
 
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_source(path: str) -> tuple[str, str | None]:
+def _stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """The folder to watch for landed responses, and a file-name filter within it."""
-    if table_path(path, "responses").endswith(".parquet"):
+    if table_path(spark, path, "responses").endswith(".parquet"):
         return path, "responses.parquet"
     return f"{path.rstrip('/')}/responses", None
 
@@ -467,7 +544,7 @@ def stream_inbox(spark: SparkSession, path: str) -> DataFrame:
     from edi_spark.streaming import inbox as streams
 
     store, ck = _stream_store(spark, path, "stream-inbox")
-    folder, glob = _stream_source(path)
+    folder, glob = _stream_source(spark, path)
     q = streams.start_inbox_stream(spark, folder, store, ck, file_glob=glob)
     q.awaitTermination()
     return streams.final_inbox_flags(store)
@@ -478,7 +555,7 @@ def stream_ingest_pages(spark: SparkSession, path: str) -> DataFrame:
     from edi_spark.streaming import inbox as streams
 
     store, ck = _stream_store(spark, path, "stream-ingest")
-    folder, glob = _stream_source(path)
+    folder, glob = _stream_source(spark, path)
     q = streams.start_ingest_stream(spark, folder, store, ck, file_glob=glob)
     q.awaitTermination()
     return store.read("inbox").dropDuplicates(["event_id"])
@@ -489,7 +566,7 @@ def stream_event_counts(spark: SparkSession, path: str) -> DataFrame:
     from edi_spark.streaming import inbox as streams
 
     store, ck = _stream_store(spark, path, "stream-counts")
-    folder, glob = _stream_source(path)
+    folder, glob = _stream_source(spark, path)
     q = streams.start_event_counts_stream(spark, folder, store, ck, file_glob=glob)
     q.awaitTermination()
     return streams.latest_event_counts(store)

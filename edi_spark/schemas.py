@@ -106,6 +106,26 @@ PARTNER_MAPPING = T.StructType([
     T.StructField("box_id", S),
 ])
 
+# The supplier each purchase order goes to, known before any response.
+ORDER_SUPPLIERS = T.StructType([
+    T.StructField("order_id", S),
+    T.StructField("partner_gln", S),
+])
+
+# Answered order lines of an earlier period, as sent and as confirmed.
+PAST_LINES = T.StructType([
+    T.StructField("line_id", S),
+    T.StructField("order_id", S),
+    T.StructField("product_id", S),
+    T.StructField("unit_id", S),
+    T.StructField("order_date", T.TimestampNTZType()),
+    T.StructField("partner_gln", S),
+    T.StructField("volume", D6),
+    T.StructField("price", T.DecimalType(30, 10)),
+    T.StructField("confirmed_volume", D6),
+    T.StructField("confirmed_price", T.DecimalType(30, 10)),
+])
+
 TABLES = {
     "responses": RESPONSES,
     "inbox": INBOX,
@@ -118,6 +138,8 @@ TABLES = {
     "settings": SETTINGS,
     "object_types": OBJECT_TYPES,
     "partner_mapping": PARTNER_MAPPING,
+    "order_suppliers": ORDER_SUPPLIERS,
+    "past_lines": PAST_LINES,
 }
 
 # Output tables written by a processing run.
@@ -150,6 +172,27 @@ RECEIPTS = T.StructType([
     T.StructField("date", T.TimestampNTZType()),
 ])
 
+RECEIPT_LINES = T.StructType([
+    T.StructField("receipt_id", S),
+    T.StructField("event_id", S),
+    T.StructField("line_pos", T.IntegerType()),
+    T.StructField("order_id", S),
+    T.StructField("gtin", S),
+    T.StructField("despatched_quantity", D6),
+    T.StructField("quantity_unit", S),
+    T.StructField("line_id", S),
+])
+
+# Order messages ready to be sent to suppliers.
+OUTGOING_MESSAGES = T.StructType([
+    T.StructField("order_id", S),
+    T.StructField("msg_id", S),
+    T.StructField("partner_gln", S),
+    T.StructField("n_lines", T.IntegerType()),
+    T.StructField("ready", T.BooleanType()),
+    T.StructField("document_xml", S),
+])
+
 STATUS_LOG = T.StructType([
     T.StructField("event_id", S),
     T.StructField("event_ts", T.TimestampType()),
@@ -208,6 +251,8 @@ LOG_TABLES = {
     "errors": ERRORS,
     "notes": NOTES,
     "receipts": RECEIPTS,
+    "receipt_lines": RECEIPT_LINES,
+    "outgoing_messages": OUTGOING_MESSAGES,
     "status_log": STATUS_LOG,
     "delivery_reports": DELIVERY_REPORTS,
     "quarantine": QUARANTINE,
@@ -282,6 +327,11 @@ LINE_ITEM = T.StructType(
     + [T.StructField(f, _texts()) for f in LINE_NUMBER_FIELDS]
 )
 
+DESPATCH_ITEM = T.StructType([
+    T.StructField("gtin", _texts()),
+    T.StructField("despatchedQuantity", _quantities()),
+])
+
 _ORIGIN = T.ArrayType(T.StructType([
     T.StructField("_number", S),
     T.StructField("_date", S),
@@ -312,6 +362,9 @@ DOCUMENT = T.StructType([
         T.StructField("_date", S),
         T.StructField("_status", S),
         T.StructField("originOrder", _ORIGIN),
+        T.StructField("lineItems", T.ArrayType(T.StructType([
+            T.StructField("lineItem", T.ArrayType(DESPATCH_ITEM)),
+        ]))),
     ]))),
     T.StructField("reportItem", T.ArrayType(T.StructType([
         T.StructField("messageId", _texts()),
