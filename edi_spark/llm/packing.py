@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edi_spark.llm.text_batches import limit_batches
+from edi_spark.llm.text_batches import freeing, limit_batches
 
 #: Sequences that a partition keeps open.
 OPEN_SEQUENCES = 64
@@ -152,6 +152,7 @@ def pack_documents(
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(_read_text(tokenizer_path))
 
+    @freeing
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, packer = encoder(vocabulary.value), Packer(length)
         end = np.array([end_id], dtype="<u4").tobytes()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from edi_spark.llm.decontamination import find_contamination
 from edi_spark.llm.packing import pack_documents
 from edi_spark.llm.quality import add_quality
+from edi_spark.llm.repeated_windows import remove_repeated_windows
 from edi_spark.llm.repeats import remove_repeats
 from edi_spark.llm.sharding import assign_shards
 from edi_spark.llm.simhash import near_duplicates
@@ -89,6 +90,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def without_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the word windows that occur more than once."""
+    cut = remove_repeated_windows(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation that no other continues, as one text."""
     return format_conversations(_table(spark, folder, "conversations"))

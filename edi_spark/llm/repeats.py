@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edi_spark.llm.text_batches import limit_batches
+from edi_spark.llm.text_batches import freeing, limit_batches
 
 #: Bytes of a gram; a string of ``length`` bytes holds ``length - GRAM + 1`` grams.
 GRAM = 16
@@ -295,6 +295,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     limit_batches(docs.sparkSession)
     shards = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    @freeing
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts, ids, size = [], [], 0
         for batch in batches:
@@ -308,6 +309,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if texts:
             yield _sent(texts, np.array(ids), shards, length)
 
+    @freeing
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, size = [], 0
         for batch in batches:

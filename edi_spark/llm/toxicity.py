@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from edi_spark.llm.logistic import fit_logistic, probability
 from edi_spark.llm.sampling import bounded_sample
-from edi_spark.llm.text_batches import limit_batches
+from edi_spark.llm.text_batches import freeing, limit_batches
 
 #: Labelled texts used for training, at most.
 TRAINING_ROWS = 4_000
@@ -236,6 +236,7 @@ def add_toxicity(
     model = train(sample["text"].tolist(), sample["__label"].to_numpy(dtype=np.int64))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @freeing
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = shared.value
         lexicon = Lexicon(model.terms)
