@@ -57,12 +57,17 @@ def ordrsp(eid: str, status: str | None = "Changed", lines: list[str] | None = N
     )
 
 
-def desadv(eid: str, origin: str = "PO-1", origin_date: str = "2024-01-01") -> str:
+def despatch_item(gtin: str = GTIN, quantity: str = "9") -> str:
+    return f'<lineItem><gtin>{gtin}</gtin><despatchedQuantity unitOfMeasure="PA">{quantity}</despatchedQuantity></lineItem>'
+
+
+def desadv(eid: str, origin: str = "PO-1", origin_date: str = "2024-01-01", lines: list[str] | None = None) -> str:
+    items = f"<lineItems>{''.join(lines)}</lineItems>" if lines else ""
     return (
         f'<eDIMessage id="in-{eid}"><interchangeHeader><sender>0000000000017</sender><recipient>0000000000024</recipient>'
         f"<documentType>DESADV</documentType></interchangeHeader>"
         f'<despatchAdvice number="D-{eid}" date="2024-01-03" status="Original"><originOrder number="{origin}" date="{origin_date}"/>'
-        f"</despatchAdvice></eDIMessage>"
+        f"{items}</despatchAdvice></eDIMessage>"
     )
 
 
@@ -122,7 +127,8 @@ def order_line(line_id: str = "L1", order_id: str = "PO-1-ID", gtin: str = GTIN,
 
 def tables(spark: SparkSession, inbox: list[tuple], responses: list[tuple] | None = None,
            links: list[tuple] | None = None, lines: list[tuple] | None = None, units: list[tuple] | None = None,
-           orders: list[tuple] | None = None, boxes: list[tuple] | None = None, products: list[tuple] | None = None) -> Tables:
+           orders: list[tuple] | None = None, boxes: list[tuple] | None = None, products: list[tuple] | None = None,
+           suppliers: list[tuple] | None = None, past: list[tuple] | None = None) -> Tables:
     from datetime import datetime
 
     d = Decimal
@@ -144,4 +150,6 @@ def tables(spark: SparkSession, inbox: list[tuple], responses: list[tuple] | Non
         "object_types": spark.createDataFrame([("tp_StoreRequests", 7)], schemas.OBJECT_TYPES),
         "boxes": spark.createDataFrame(boxes, schemas.BOXES),
         "partner_mapping": spark.createDataFrame([], schemas.PARTNER_MAPPING),
+        "order_suppliers": spark.createDataFrame(suppliers or [], schemas.ORDER_SUPPLIERS),
+        "past_lines": spark.createDataFrame(past or [], schemas.PAST_LINES),
     })

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+
+from edi_spark import schemas
 from edi_spark.plans import jobs
-from edi_spark.plans.state import StateStore
+from edi_spark.plans.state import StaleState, StateStore
 from tests import builders as b
 
 
@@ -38,7 +41,7 @@ def test_uncommitted_attempt_is_invisible(spark, tmp_path):
     t = b.tables(spark, b.inbox_rows([b.event("e1")], {"e1": b.ordrsp("e1", status="Accepted")}))
     store = _store(spark, tmp_path, t)
     # A crashed attempt: tables written, marker never written.
-    half = f"{store.root}/batch=1/attempt={uuid.uuid4().hex}/purchase_orders"
+    half = f"{store.root}/data/{uuid.uuid4().hex}/purchase_orders"
     spark.createDataFrame([("PO-1-ID", "PO-1", None, 99)], t.purchase_orders.schema).write.parquet(half)
     assert store.committed() == []
     assert store.tables().purchase_orders.first().status_id == 5
@@ -55,7 +58,50 @@ def test_compaction_keeps_the_merged_tables(spark, tmp_path):
     assert jobs.process_batch(store, 1)
     before = {name: sorted(store.read(name).dropDuplicates().collect()) for name in ("inbox", "order_lines", "purchase_orders")}
     assert store.read("inbox").count() == 3
-    assert jobs.compact_batch(store, 2)
+    assert jobs.compact_state(store) and not jobs.compact_state(store)
     for name, rows in before.items():
         assert sorted(store.read(name).collect()) == rows
     assert store.read("inbox").count() == 2
+
+
+def test_a_batch_published_during_compaction_is_kept(spark, tmp_path, monkeypatch):
+    store = _store(spark, tmp_path, b.tables(spark, b.inbox_rows([b.event("e0")])))
+
+    def land(event_id: str) -> bool:
+        return jobs.ingest_batch(store, None, b.responses_df(spark, [b.page_response(f"p-{event_id}", [b.event(event_id)], event_id)]))
+
+    assert land("e1")
+    write = store._write
+
+    def slow_write(parts):
+        monkeypatch.setattr(store, "_write", write)
+        assert land("e2")
+        return write(parts)
+
+    monkeypatch.setattr(store, "_write", slow_write)
+    assert jobs.compact_state(store)
+    assert {r.event_id for r in store.read("inbox").collect()} == {"e0", "e1", "e2"}
+    assert store.read("boxes").first().last_event_id == "e2"
+    assert store.committed() == [2] and store.replaced() == []
+    assert len(store.files.names(f"{store.root}/data")) == 2  # the snapshot and the batch after it
+    # Another process may not delete what this one wrote.
+    other = StateStore(spark, store.root, base=store.base)
+    assert jobs.compact_state(other) and len(other.replaced()) == 2
+    assert {r.event_id for r in other.read("inbox").collect()} == {"e0", "e1", "e2"}
+
+
+def test_a_run_on_old_tables_is_not_published(spark, tmp_path):
+    store = _store(spark, tmp_path, b.tables(spark, []))
+    rows = spark.createDataFrame([("t", None, 1)], schemas.LOG_TABLES["event_counts"])
+    assert store.commit(None, {}, {"event_counts": rows}, read_at=0)
+    with pytest.raises(StaleState):
+        store.commit(None, {}, {"event_counts": rows}, read_at=0)
+    assert store.log("event_counts").count() == 1
+
+
+def test_finished_runs_leave_no_checkpoints(spark, tmp_path):
+    store = _store(spark, tmp_path, b.tables(spark, b.inbox_rows([b.event("e1")], {"e1": b.ordrsp("e1")})))
+    folder = spark.sparkContext.getCheckpointDir()
+    before = set(store.files.names(folder))
+    assert jobs.process_batch(store, None)
+    assert set(store.files.names(folder)) <= before

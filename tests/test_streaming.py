@@ -114,12 +114,12 @@ def test_manual_batches_and_compactions_cost_a_stream_no_event(spark, tmp_path):
     jobs.ingest_batch(store, 1, b.responses_df(spark, [b.page_response("p1", [b.event("e1")], "e1")]))
     jobs.process_batch(store, 2)
     land_and_stream("e2")
-    assert jobs.compact_batch(store)
+    assert jobs.compact_state(store)
     land_and_stream("e3")
     assert {r.event_id for r in store.read("inbox").collect()} == {"e0", "e1", "e2", "e3"}
     assert store.last_epoch("another") is None
     files = len(store.read("errors").inputFiles())
-    jobs.compact_batch(store)
+    jobs.compact_state(store)
     assert len(store.read("errors").inputFiles()) <= files
 
 
@@ -130,3 +130,24 @@ def test_a_replayed_epoch_changes_nothing(spark, tmp_path):
     assert store.commit(None, {}, {"event_counts": rows})
     assert not store.commit(None, {}, {"event_counts": rows}, epoch=("s", 0))
     assert store.commit(None, {}, {"event_counts": rows}, epoch=("s", 1)) and store.last_epoch("s") == 1
+
+
+def test_a_micro_batch_neither_shuffles_nor_rewrites_the_stored_inbox(spark, tmp_path):
+    stored = [b.event(f"e{i}") for i in range(20)]
+    start = b.tables(spark, b.inbox_rows(stored, processed={e["EventId"] for e in stored[1:]}))
+    base = str(tmp_path / "base")
+    for name, df in start.overrides.items():
+        df.write.parquet(f"{base}/{name}.parquet")
+    inbox = load_tables(spark, base).inbox
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = IngestRun(start.replace(inbox=inbox, responses=b.responses_df(spark, [b.page_response("p", [b.event("n1")], "n1")]))).new_events
+        bodies = spark.createDataFrame([("box-1", "in-e0", None, "r", "<x/>"), ("box-1", "in-n1", None, "r", "<x/>")], schemas.LOG_TABLES["landed_bodies"])
+        work = jobs.working_inbox(inbox, new, bodies)
+        assert sorted(r.event_id for r in work.collect()) == ["e0", "n1"]
+        plan = work._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "EqualTo(is_processed,false)" in plan.replace("Not(EqualTo(is_processed,true))", "EqualTo(is_processed,false)")
+        late = bodies.withColumn("msg_key", F.lit("in-e7"))
+        assert sorted(r.event_id for r in jobs.working_inbox(inbox, new, late).collect()) == ["e0", "e7", "n1"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
