@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from edi_spark.config import DEFAULT_CONFIG, DESADV, ORDRSP, STSMSG
 from edi_spark.functions.times import parse_instant
+from edi_spark.ml import line_cuts
 from edi_spark.operators import (
     analytics, chains, documents, ingest, matching, orders, payloads, prices, reconcile, recovery, routing,
 )
@@ -574,10 +575,7 @@ def stream_event_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def predict_line_cuts(spark: SparkSession, path: str) -> DataFrame:
     """Cut-or-reprice probability for each line of sent orders with no response yet."""
-    from edi_spark.ml import line_cuts
-
-    t, docs = _history(spark, path)
-    train = line_cuts.training_lines(docs, t.sent_messages, t.order_lines, t.units, t.settings)
-    model = line_cuts.fit(train)
-    answered = train.select("order_id").distinct()
-    return line_cuts.predict(model, line_cuts.open_lines(t.purchase_orders, t.order_lines, t.units, answered))
+    t, docs = _history(spark, path, ORDRSP)
+    answered = orders.answered_orders(docs, t.sent_messages).select("order_id")
+    lines = line_cuts.open_lines(t.purchase_orders, t.order_lines, t.order_suppliers, answered)
+    return line_cuts.predict(line_cuts.train(t.past_lines), lines, t.past_lines)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from edi_spark.operators import documents, routing
+from edi_spark.operators import documents, ingest, routing
 from edi_spark.plans.process import InboxRun
 from edi_spark.sources.tables import load_tables
 from tests import builders as b
@@ -45,4 +45,4 @@ def test_a_run_reads_pending_events_and_good_calls_alone(spark, sf0001):
     tables = load_tables(spark, sf0001)
     run = InboxRun(tables, persist=False)
     assert "Not(EqualTo(is_processed,true))" in _plan(run.events)
-    assert "EqualTo(kind,body), EqualTo(http_status,200)" in _plan(run.decoded)
+    assert "EqualTo(kind,body), EqualTo(http_status,200)" in _plan(ingest.landed_bodies(tables.responses))
