@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 from edi_spark import config
 from edi_spark.config import EdiConfig
 from edi_spark.functions.gs1 import barcode_reason
+from edi_spark.functions.json import JSON_OPTIONS
 from edi_spark.functions.text import code_key, id_key, strip_ws
 from edi_spark.functions.times import parse_instant
 from edi_spark.functions.times_utc import local_to_instant, utc_day, utc_hour_start
 from edi_spark.functions.xml import first
+from edi_spark.operators.ingest import message_meta_id
+
+
+def event_field(name: str) -> Column:
+    """A text member of an inbox row's event JSON."""
+    return F.from_json("event_json", f"{name} string", JSON_OPTIONS)[name]
 
 
 def _count_if(cond: Column) -> Column:
@@ -65,7 +72,7 @@ def supplier_scorecard(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def pending_backlog(pending: DataFrame) -> DataFrame:
     """Per mailbox: pending events, documents among them, stored bodies, oldest time."""
-    ts = parse_instant(F.get_json_object("event_json", "$.EventDateTime"))
+    ts = parse_instant(event_field("EventDateTime"))
     is_msg = F.coalesce(code_key(F.col("event_type")) == config.INBOX_MESSAGE_EVENT.lower(), F.lit(False))
     return (
         pending.select(id_key(F.col("box_id")).alias("box_id"), "event_id", is_msg.alias("is_msg"),
@@ -125,7 +132,7 @@ def late_events(inbox: DataFrame, shredded: DataFrame, first_copies: DataFrame)
     )
     stored = (
         inbox.select(id_key(F.col("box_id")).alias("box_key"),
-                     parse_instant(F.get_json_object("event_json", "$.EventDateTime")).alias("ts"))
+                     parse_instant(event_field("EventDateTime")).alias("ts"))
         .groupBy("box_key").agg(F.max("ts").alias("stored_max"))
     )
     pages = (
@@ -217,7 +224,7 @@ def poll_health(triage: DataFrame, quarantine: DataFrame, responses: DataFrame)
 
 def event_volume_by_hour(inbox: DataFrame) -> DataFrame:
     """Distinct events per mailbox, event type and UTC hour of event time."""
-    ts = parse_instant(F.get_json_object("event_json", "$.EventDateTime"))
+    ts = parse_instant(event_field("EventDateTime"))
     return (
         inbox.select("event_id", "box_id", "event_type", ts.alias("ts"))
         .filter(F.col("ts").isNotNull())
@@ -228,9 +235,8 @@ def event_volume_by_hour(inbox: DataFrame) -> DataFrame:
 
 def approx_distinct_messages(inbox: DataFrame, shredded: DataFrame) -> DataFrame:
     """Estimated distinct inbox message ids per mailbox (HyperLogLog++, 1% error)."""
-    path = "$.EventContent.InboxMessageMeta.MessageId"
     both = inbox.select("box_id", "event_json").unionByName(shredded.select("box_id", "event_json"))
-    ids = both.select(id_key(F.col("box_id")).alias("box_id"), F.get_json_object("event_json", path).alias("m"))
+    ids = both.select(id_key(F.col("box_id")).alias("box_id"), message_meta_id().alias("m"))
     return (
         ids.filter(F.col("m").isNotNull())
         .groupBy("box_id")

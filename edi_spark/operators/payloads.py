@@ -10,145 +10,114 @@ results, and each task walks its batch with the standard-library parser.
 from __future__ import annotations
 
 import json
+import re
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from edi_spark.functions.json import is_json_object, json_payload_reason
+from edi_spark.functions.json import is_json_object
 
 # The UDFs below travel to executors by value, so workers need no install of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class _Number(str):
-    """A JSON number kept as the text it was written with."""
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|[^\s"\[\]{},:]+|[\[\]{},]')
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
+def _tokens(text: str) -> Iterator[tuple[str, bool]]:
+    """The tokens of a valid JSON text but colons, and whether each is a member's name.
 
+    Both walks below keep their own place instead of calling themselves, so depth is no limit.
+    """
+    inside, before = [], ""
+    for found in _TOKEN.finditer(text):
+        token = found.group()
+        yield token, bool(inside) and inside[-1] == "{" and before in ("{", ",") and token != "}"
+        if token in ("{", "["):
+            inside.append(token)
+        elif token in ("}", "]"):
+            inside.pop()
+        before = token
 
-def _escape(s: str) -> str:
-    return s.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
 
-
-def _scalar(v) -> str:
-    if v is None:
+def _scalar(token: str) -> str:
+    """Text of a string, number, boolean or null, with markup characters escaped."""
+    if token == "null":
         return ""
-    if v is True:
-        return "true"
-    if v is False:
-        return "false"
-    return _escape(str(v))
-
-
-def _members(pairs, out: list[str]) -> None:
-    for key, value in pairs:
-        items = value if isinstance(value, list) and not _is_object(value) else [value]
-        if isinstance(value, list) and not _is_object(value) and not value:
-            continue
-        for item in items:
-            out.append(f"<{key}>")
-            if _is_object(item):
-                _members(item, out)
-            elif isinstance(item, list):
-                _members([(key, x) for x in item], out)
-            else:
-                out.append(_scalar(item))
-            out.append(f"</{key}>")
-
-
-def _is_object(v) -> bool:
-    """Objects are parsed as lists of (key, value) pairs; arrays as plain lists."""
-    return isinstance(v, _Pairs)
-
-
-class _Pairs(list):
-    """A JSON object as its (key, value) pairs, in text order."""
-
-
-def _loads_ordered(text: str):
-    return json.loads(text, parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant,
-                      object_pairs_hook=_Pairs)
-
-
-def json_text_to_xml(text: str | None) -> str | None:
-    """One JSON object text as '<root>...</root>'; None when it is not a JSON object."""
-    if text is None:
-        return None
-    try:
-        value = _loads_ordered(text)
-    except ValueError:
-        return None
-    if not _is_object(value):
-        return None
-    out = ["<root>"]
-    _members(value, out)
-    out.append("</root>")
+    value = json.loads(token) if token.startswith('"') else token
+    return value.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
+
+
+def json_text_to_xml(text: str) -> str:
+    """A valid JSON object as '<root>...</root>'."""
+    out: list[str] = []
+    name, around = "root", []  # the element a value gives; those around it, with how each ends
+    for token, is_name in _tokens(text):
+        if is_name:
+            name = json.loads(token)
+        elif token == "{" or (token == "[" and around and around[-1][1] == "]"):
+            out.append(f"<{name}>")
+            around.append((name, "}" if token == "{" else "]", f"</{name}>"))
+        elif token == "[":  # its items take the name, and it gives no element itself
+            around.append((name, "]", ""))
+        elif token in ("}", "]"):
+            name, _, end = around.pop()
+            out.append(end)
+        elif token != ",":
+            out.append(f"<{name}>{_scalar(token)}</{name}>")
     # Half a surrogate pair, left where a text was cut inside a character, is no character.
     return "".join(out).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 @pandas_udf(T.StringType())
 def _to_xml_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: json_text_to_xml(t) if isinstance(t, str) else None)
+    return texts.map(json_text_to_xml, na_action="ignore")
 
 
 def json_to_xml(events: DataFrame, json_col: str = "event_json", key_col: str = "event_id") -> DataFrame:
     """Each JSON object as XML under <root>: members in text order, arrays as repeated siblings."""
-    valid = is_json_object(F.col(json_col))
-    return events.select(key_col, F.when(valid, _to_xml_udf(F.col(json_col))).alias("xml"))
-
-
-def _paths(value, prefix: str, out: set[str]) -> None:
-    if _is_object(value):
-        for key, v in value:
-            p = f"{prefix}.{key}" if prefix else key
-            if isinstance(v, list) and not _is_object(v):
-                p = p + "[]"
-                out.add(p)
-                for item in v:
-                    _array_item(item, p, out)
-            else:
-                out.add(p)
-                _paths(v, p, out)
-
-
-def _array_item(item, p: str, out: set[str]) -> None:
-    if _is_object(item):
-        _paths(item, p, out)
-    elif isinstance(item, list):
-        for x in item:
-            _array_item(x, p, out)
-
-
-def json_key_paths(text: str | None) -> list[str]:
-    """Every key path of a JSON text, '.'-joined, with '[]' after array-valued keys."""
-    if text is None:
-        return []
-    try:
-        value = _loads_ordered(text)
-    except ValueError:
-        return []
-    out: set[str] = set()
-    _paths(value, "", out)
-    return sorted(out)
+    return events.select(key_col, _to_xml_udf(_valid(json_col)).alias("xml"))
+
+
+def _valid(json_col: str) -> Column:
+    """The text when it is one JSON object, else null."""
+    return F.when(is_json_object(F.col(json_col)), F.col(json_col))
+
+
+def json_key_paths(text: str) -> list[str]:
+    """Every key path of a valid JSON object, '.'-joined, with '[]' after array-valued keys."""
+    found: set[str] = set()
+    path, around = "", []  # of the value at hand; of the objects and arrays around it
+    for token, is_name in _tokens(text):
+        if is_name:
+            path = f"{around[-1][1]}.{json.loads(token)}" if around[-1][1] else json.loads(token)
+            continue
+        if token == "[" and around[-1][0] == "{":
+            path += "[]"
+        if token not in ("}", "]", ",") and path:
+            found.add(path)
+        if token in ("{", "["):
+            around.append((token, path))
+        elif token in ("}", "]"):
+            path = around.pop()[1]
+    return sorted(found)
 
 
 @pandas_udf(T.ArrayType(T.StringType()))
 def _paths_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: json_key_paths(t) if isinstance(t, str) else [])
+    return texts.map(json_key_paths, na_action="ignore")
 
 
 def payload_key_inventory(events: DataFrame) -> DataFrame:
     """Key paths found in event JSON, with the number of distinct events carrying each."""
     return (
-        events.select("event_id", F.explode(_paths_udf(F.col("event_json"))).alias("path"))
+        events.select("event_id", F.explode(_paths_udf(_valid("event_json"))).alias("path"))
         .groupBy("path")
         .agg(F.count_distinct("event_id").cast("bigint").alias("events"))
     )

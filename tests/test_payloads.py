@@ -11,13 +11,17 @@ from edi_spark.operators import ingest, payloads
 from edi_spark.sources.tables import load_tables
 
 
+class _Pairs(list):
+    """A JSON object as its (key, value) pairs, in text order."""
+
+
 def _expected_tree(value):
     """JSON object as (tag, text, children) triples, in member order."""
     out = []
     for k, v in value:
-        items = v if isinstance(v, list) and not isinstance(v, payloads._Pairs) else [v]
+        items = v if isinstance(v, list) and not isinstance(v, _Pairs) else [v]
         for item in items:
-            if isinstance(item, payloads._Pairs):
+            if isinstance(item, _Pairs):
                 out.append((k, None, _expected_tree(item)))
             elif item is None:
                 out.append((k, None, []))
@@ -40,7 +44,7 @@ def test_json_to_xml_round_trip(spark, data_dir):
     checked = 0
     for eid, text in src.items():
         try:
-            value = json.loads(text, object_pairs_hook=payloads._Pairs, parse_float=str, parse_int=str)
+            value = json.loads(text, object_pairs_hook=_Pairs, parse_float=str, parse_int=str)
         except ValueError:
             assert got[eid] is None
             continue
@@ -59,6 +63,14 @@ def test_json_to_xml_escapes_and_orders(spark):
     assert got["b"] is None and got["c"] is None
 
 
+def test_deep_values_export(spark):
+    deep = '{"a": %s[1, [2], {"b\\u0041": []}]%s, "c": %s3%s}' % ("[" * 3000, "]" * 3000, '{"k": ' * 3000, "}" * 3000)
+    df = spark.createDataFrame([("e", deep)], "event_id string, event_json string")
+    xml = payloads.json_to_xml(df).first().xml
+    assert xml.count("<a>") == xml.count("</a>") == 3000 + 4 and xml.count("<k>") == 3000 and "<a>1</a><a><a>2</a></a><a></a>" in xml
+    assert {r.path for r in payloads.payload_key_inventory(df).collect()} == {"a[]", "a[].bA[]", "c", *("c" + ".k" * n for n in range(1, 3001))}
+
+
 def _paths(value, prefix=""):
     found = set()
     if isinstance(value, dict):

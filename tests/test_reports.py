@@ -10,6 +10,7 @@ import xml.etree.ElementTree as ET
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from edi_spark import queries
 from edi_spark.operators import ingest
@@ -85,7 +86,7 @@ def test_cursor_chains_brute_force(spark, odd):
     t = load_tables(spark, odd)
     got = {r.response_id: r.step for r in queries.cursor_chains(spark, odd).collect()}
     pages = [r.asDict() for r in ingest.good_pages(t.responses).select(
-        "response_id", "box_id", "request_url", "page.LastEventId").collect()]
+        "response_id", "box_id", "request_url", F.get_json_object("body", "$.LastEventId").alias("LastEventId")).collect()]
     starts = {r.box_id.strip().lower(): r.cursor for r in ingest.plan_event_polls(t.boxes).collect()}
     expected = {p["response_id"]: None for p in pages}
     for box, start in starts.items():
