@@ -9,9 +9,7 @@ executor costs one stage's work at most.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,15 +39,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A character that a cut splits goes whole. ``n_chars`` is counted again where the table has it.
     """
-
-    @F.pandas_udf("string")
-    def decoded(kept: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for some in kept:
-            yield some.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
-
     columns = docs.columns
-    cut = remove_repeats(docs.select("doc_id", F.struct(*columns).alias("__row"), "text"))
-    text = F.when(F.col("n_removed") > 0, decoded(F.when(F.col("n_removed") > 0, F.col("kept")))).otherwise(F.col("__row.text"))
+    cut = remove_repeats(docs.select("doc_id", F.struct(*columns).alias("__row"), "text"), whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("__row.text"))
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes"))).withColumn("__text", text)
     changed = {"text": F.col("__text"), "n_chars": F.char_length("__text").cast("long")}
     return left.select(*(changed.get(c, F.col(f"__row.`{c}`")).alias(c) for c in columns))

@@ -344,29 +344,39 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-@F.pandas_udf(T.StructType().add("kept", T.BinaryType()).add("n_removed", T.LongType()).add("n_spans", T.LongType()))
-def _cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    out = []
-    for data, some in zip(text, spans):
-        if data is None:
-            out.append((None, 0, 0))
-            continue
-        kept, at, removed, n = [], 0, 0, 0
-        for start, end in sorted((s["start"], s["end"]) for s in some):
-            if start > at or not n:
-                kept.append(data[at:start])
-                n += 1
-            removed += max(0, end - max(start, at))
-            at = max(at, end)
-        out.append((b"".join([*kept, data[at:]]), removed, n))
-    return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
-
-
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+def _cutter(whole_characters: bool):
+    """A function from texts and their repeated spans to what is left, the bytes removed and the number of cuts."""
+
+    def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        out = []
+        for data, some in zip(text, spans):
+            if data is None:
+                out.append((None, 0, 0))
+                continue
+            kept, at, removed, n = [], 0, 0, 0
+            for start, end in sorted((s["start"], s["end"]) for s in some):
+                if start > at or not n:
+                    kept.append(data[at:start])
+                    n += 1
+                removed += max(0, end - max(start, at))
+                at = max(at, end)
+            left = b"".join([*kept, data[at:]])
+            out.append((left.decode("utf-8", "ignore").encode() if whole_characters else left, removed, n))
+        return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
+
+    # Spark would run a deterministic function again, in a worker of its own, for each filter on its results.
+    result = T.StructType().add("kept", T.BinaryType()).add("n_removed", T.LongType()).add("n_spans", T.LongType())
+    return F.pandas_udf(cut, result).asNondeterministic()
+
+
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, whole_characters: bool = False
+) -> DataFrame:
     """Documents with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (remaining bytes) added.
 
     All other columns and all rows stay. A null text counts as empty. Columns of the input
-    that bear one of these names are replaced. A row without an id is never cut.
+    that bear one of these names are replaced. A row without an id is never cut. With
+    ``whole_characters``, ``kept`` also lacks what is left of a character that a cut splits.
     """
     spans = (
         repeated_spans(docs, id_col, text_col, length)
@@ -378,7 +388,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return (
         docs.join(spans, F.col(id_col).cast("long") == F.col("__id"), "left")
         .withColumn("__bytes", F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")))
-        .withColumn("__cut", _cut(F.when(found, F.col("__bytes")), F.col("__spans")))
+        .withColumn("__cut", _cutter(whole_characters)(F.when(found, F.col("__bytes")), F.col("__spans")))
         .withColumns({
             "n_bytes": F.octet_length("__bytes").cast("long"),
             "n_removed": F.when(found, cut["n_removed"]).otherwise(F.lit(0).cast("long")),
