@@ -2,9 +2,9 @@
 
 Queries and data are each cut into blocks of bounded size, and a cover tree is built once
 for every block: the children of a node stand for a net of its points, which lie more than
-half the node's radius apart. Every query block meets every data block. There a pair of nodes
-is skipped when no point in it can reach the worst kth score of the query group, which the
-covering radii bound from above. The best of all blocks are then merged per query.
+half the node's radius apart. Every query block meets every data block. There both trees are
+descended together, the wider node first, and a pair of nodes is skipped when no point in it can
+reach the worst kth score of the query group, which the covering radii bound from above. The best of all blocks are then merged per query.
 """
 
 from __future__ import annotations
@@ -77,13 +77,6 @@ def _bound(a: Node, b: Node) -> float:
     return float(a.centre @ b.centre + na * b.radius + nb * a.radius + a.radius * b.radius) * (1 + 1e-9 * np.sign(na)) + 1e-6 * (1 + na * nb)
 
 
-def _leaves(node: Node) -> Iterator[Node]:
-    if not node.children:
-        yield node
-    for child in node.children:
-        yield from _leaves(child)
-
-
 def search(queries: tuple, data: tuple, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Scores and ids of the ``k`` best data points of each query, best first; missing ones have id -1.
 
@@ -99,46 +92,50 @@ def search(queries: tuple, data: tuple, k: int) -> tuple[np.ndarray, np.ndarray]
     by_rank = np.append(np.sort(ids), -1)
     none = -(int(peak) + 2) * step
     best = np.full((len(query_ids), k), none, dtype=whole)
-    for group in _leaves(query_root):
-        rows = slice(group.first, group.last)
-        some, own = query_points[rows].astype(kind), query_ids[rows]
-        waiting = [(_bound(group, root), root)]
-        worst = none
-        while waiting:
-            bound, node = waiting.pop()
-            if bound < worst // step:
-                continue
-            if node.children:
-                # Depth first, the most promising child next: it raises the worst kth score soonest.
-                waiting += sorted(((_bound(group, c), c) for c in node.children), key=lambda x: x[0])
-                continue
-            part = slice(node.first, node.last)
-            score = (some @ points[part].astype(kind).T).astype(whole)
-            keys = score * step + (step - 1 - rank[part])
-            keys[own[:, None] == ids[part][None, :]] = none
-            both = np.concatenate((best[rows], keys), axis=1)
-            best[rows] = np.sort(both, axis=1)[:, -k:] if whole is object else np.partition(both, -k, axis=1)[:, -k:]
-            worst = best[rows].min()
+    worst = np.full(len(query_ids), none, dtype=whole)  # the kth score of each query so far
+
+    def compare(group: Node, node: Node) -> None:
+        rows, part = slice(group.first, group.last), slice(node.first, node.last)
+        score = (query_points[rows].astype(kind) @ points[part].astype(kind).T).astype(whole)
+        keys = score * step + (step - 1 - rank[part])
+        keys[query_ids[rows][:, None] == ids[part][None, :]] = none
+        both = np.concatenate((best[rows], keys), axis=1)
+        best[rows] = np.sort(both, axis=1)[:, -k:] if whole is object else np.partition(both, -k, axis=1)[:, -k:]
+        worst[rows] = best[rows].min(axis=1)
+
+    waiting = [(_bound(query_root, root), query_root, root)] if len(query_ids) and len(ids) else []
+    while waiting:
+        bound, group, node = waiting.pop()
+        if bound < worst[group.first : group.last].min() // step:
+            continue  # no point of the node can enter the results of any query of the group
+        if not group.children and not node.children:
+            compare(group, node)
+        elif group.children and (not node.children or group.radius >= node.radius):
+            waiting += [(_bound(c, node), c, node) for c in group.children]
+        else:
+            # Depth first, the most promising child next: it raises the worst kth score soonest.
+            waiting += sorted(((_bound(group, c), group, c) for c in node.children), key=lambda x: x[0])
     best = np.sort(best, axis=1)[:, ::-1]
     found = best > none
     place = np.where(found, step - 1 - best % step, len(ids)).astype(np.int64)
     return np.where(found, best // step, 0).astype(np.int64), by_rank[place]
 
 
-def _blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """Rows (block, tree): the vectors in blocks of about ``size``, each with its cover tree."""
-    count = max(1, -(-vectors.count() // size))
+def _blocks(vectors: DataFrame, count: int, width: int) -> DataFrame:
+    """Rows (block, tree): the vectors in ``count`` blocks, each with its cover tree."""
 
     def index(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
-        points = np.array(rows["vector"].tolist(), dtype=np.float64)
+        points = np.zeros((len(rows), width))
+        for point, vector in zip(points, rows["vector"]):
+            point[: len(vector)] = vector
         order, root = cover_tree(points)
         whole = points[order]
         whole = whole.astype(np.int16) if np.abs(whole).max(initial=0) < 2**15 else whole
         tree = pickle.dumps((rows["id"].to_numpy()[order], whole, root))
         return pd.DataFrame({"block": [rows["block"].iloc[0]], "tree": [tree]})
 
-    return vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")).groupBy("block").applyInPandas(index, "block int, tree binary"), count
+    return vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")).groupBy("block").applyInPandas(index, "block int, tree binary")
 
 
 def top_k(data: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 64) -> DataFrame:
@@ -148,7 +145,7 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_i
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id, and a
     row never finds its own id. Rows without an id, and vectors that are null or hold a null
     or non-finite component, take no part; of rows that repeat an id, one with the greatest
-    vector does. All vectors need one length.
+    vector does. A shorter vector counts as ending in zeros.
     """
 
     def whole(rows: DataFrame) -> DataFrame:
@@ -159,7 +156,11 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_i
             .groupBy(F.col(id_col).cast("long").alias("id")).agg(F.max(vector).alias("vector"))
         )
 
-    (left, n_left), (right, n_right) = _blocks(whole(queries), QUERY_BLOCK), _blocks(whole(data), DATA_BLOCK)
+    asked, held = whole(queries), whole(data)
+    facts = [some.agg(F.count("*"), F.max(F.size("vector"))).first() for some in (asked, held)]
+    n_left, n_right = (max(1, -(-n // size)) for (n, _), size in zip(facts, (QUERY_BLOCK, DATA_BLOCK)))
+    width = max(length or 0 for _, length in facts)
+    left, right = _blocks(asked, n_left, width), _blocks(held, n_right, width)
     pairs = (
         left.select("block", F.col("tree").alias("asked"), F.explode(F.sequence(F.lit(0), F.lit(n_right - 1))).alias("other"))
         .join(right.select(F.col("block").alias("other"), "tree"), "other")
