@@ -7,7 +7,7 @@ ones the smallest id stays. Everything runs in built-in column functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Text of one turn; ``{role}`` and ``{text}`` are filled in.
@@ -26,14 +26,16 @@ def format_conversations(turns: DataFrame, template: str = TURN) -> DataFrame:
         turns.where("conv_id is not null")
         .groupBy("conv_id").agg(F.array_sort(F.collect_set(F.struct(F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"), empty("role").alias("role"), empty("text").alias("text")))).alias("turns"))
     )
-    rolling = F.aggregate(
-        "turns", F.array().cast("array<bigint>"),
-        lambda done, t: F.concat(done, F.array(F.xxhash64(F.get(done, F.size(done) - 1), t["role"], t["text"]))),
+    # Each turn is hashed with its place, twice over; what XOR makes of the turns so far names that beginning by 128 bits.
+    so_far = Window.partitionBy("conv_id").orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rolling = (
+        whole.select("conv_id", F.size("turns").alias("size"), F.posexplode("turns").alias("at", "t"))
+        .select("conv_id", "size", (F.col("at") + 1).alias("n"), *(F.xxhash64(F.lit(i), "at", "t.role", "t.text").alias(f"turn_{i}") for i in (0, 1)))
+        .select("conv_id", "size", "n", *(F.bit_xor(f"turn_{i}").over(so_far).alias(f"hash_{i}") for i in (0, 1)))
     )
-    named = whole.select("conv_id", rolling.alias("hashes")).select("conv_id", "hashes", F.size("hashes").alias("n"))
-    last = named.groupBy("n", F.element_at("hashes", -1).alias("hash")).agg(F.min("conv_id").alias("conv_id"))
-    begun = named.select(F.posexplode(F.slice("hashes", 1, F.greatest(F.col("n") - 1, F.lit(0)))).alias("at", "hash")).select((F.col("at") + 1).alias("n"), "hash").distinct()
-    kept = last.join(begun, ["n", "hash"], "left_anti").select("conv_id")
+    beginning = ["n", "hash_0", "hash_1"]
+    last = rolling.where("n = size").groupBy(beginning).agg(F.min("conv_id").alias("conv_id"))
+    kept = last.join(rolling.where("n < size").select(beginning).distinct(), beginning, "left_anti").select("conv_id")
     before, _, rest = template.partition("{role}")
     between, _, after = rest.partition("{text}")
     render = F.transform("turns", lambda t: F.concat(F.lit(before), t["role"], F.lit(between), t["text"], F.lit(after)))

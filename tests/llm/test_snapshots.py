@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from edi_spark.llm.snapshots import format_conversations
 
 
@@ -15,3 +17,17 @@ def test_only_the_longest_snapshot_stays(spark):
         2: (4, "user: hi\nassistant: hello\nuser: how are you\nassistant: fine\n"), 5: (2, "user: hi\nassistant: bye\n"), 6: (1, ": \n"),
     }
     assert format_conversations(turns.limit(0)).count() == 0
+
+
+def test_kept_conversations_equal_brute_force(spark):
+    rng = random.Random(4)
+    talks = {c: [(rng.choice("ab"), rng.choice(["", "x", "y"])) for _ in range(rng.randint(1, 5))] for c in range(300)}
+    rows = [(c, t, *turn) for c, talk in talks.items() for t, turn in enumerate(talk)]
+    rng.shuffle(rows)
+    found = {r["conv_id"]: r["text"] for r in format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), "{role}{text};").collect()}
+    begins = lambda short, long: len(short) < len(long) and long[: len(short)] == short
+    kept = {
+        c: talk for c, talk in talks.items()
+        if not any(begins(talk, other) or (talk == other and d < c) for d, other in talks.items())
+    }
+    assert found == {c: "".join(f"{role}{text};" for role, text in talk) for c, talk in kept.items()}
