@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 #: Benchmark words up to which their side of a join is broadcast; beyond it Spark shuffles both.
 BROADCAST_WORDS = 200_000
-#: Bits that hold a position in a text, which is enough for 67 million words.
-POSITION_BITS = 26
+#: Bits that hold a position in a text; Spark's longest text, of 2 GB, has no more words.
+POSITION_BITS = 30
 #: Everything but ASCII letters, digits and characters beyond ASCII parts words.
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -57,9 +57,10 @@ def _kept(table: DataFrame, span: int) -> DataFrame:
 
 
 def _windows_around(span: int) -> Column:
-    """The windows of ``words`` that hold the gram ``kept``: start and text."""
+    """The windows of ``words`` that hold the gram ``kept``: start and text; none if it lies beyond the text."""
     back, at = span - _gram(span), F.col("kept").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
-    starts = F.sequence(F.greatest(at - F.lit(back), F.lit(0)), F.least(at, F.size("words") - F.lit(span)))
+    first, last = F.greatest(at - F.lit(back), F.lit(0)), F.least(at, F.size("words") - F.lit(span))
+    starts = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.struct(i.alias("start"), _window(i, span).alias("window")))
 
 
@@ -75,13 +76,17 @@ def window_hits(docs: DataFrame, items: DataFrame, span: int) -> DataFrame:
         items.select("item_id", F.explode(F.transform(F.sequence(F.lit(0), F.size("words") - F.lit(span)), lambda i: _window(i, span))).alias("window"))
         .groupBy("window").agg(F.collect_set("item_id").alias("items"))
     )
-    kept = _kept(docs, span).select("doc_id", "words", F.explode_outer("kept").alias("kept"))
-    around = ("doc_id", hashed.alias("hash"), _windows_around(span).alias("around"))
+    kept = _kept(docs, span)
+    around = ("doc_id", _windows_around(span).alias("around"))
     if (items.agg(F.sum(F.size("words"))).first()[0] or 0) <= BROADCAST_WORDS:
-        found = kept.join(F.broadcast(grams), hashed == F.col("hash")).drop("hash").select(*around)
+        found = kept.select("doc_id", "words", F.explode_outer("kept").alias("kept")).join(F.broadcast(grams), hashed == F.col("hash")).select(*around)
         windows = F.broadcast(windows)
-    else:  # hits and their surroundings are shuffled, texts are not
-        found = kept.select(*around).join(grams, "hash")
+    else:  # only numbers meet the benchmark; each text then meets its own hits, once
+        places = (
+            kept.select("doc_id", F.explode_outer("kept").alias("kept")).join(grams, hashed == F.col("hash"))
+            .groupBy("doc_id").agg(F.collect_set("kept").alias("found"))
+        )
+        found = docs.join(places, "doc_id").select("doc_id", "words", F.explode_outer("found").alias("kept")).select(*around)
     found = found.select("doc_id", F.explode_outer("around").alias("place")).select("doc_id", "place.start", "place.window")
     return found.join(windows, "window").select("doc_id", "start", (F.col("start") + span).alias("stop"), "items")
 

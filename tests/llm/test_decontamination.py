@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from edi_spark.llm import decontamination
 from edi_spark.llm.decontamination import find_contamination
 
 
@@ -12,7 +15,9 @@ def _words(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
 
 
-def test_hits_equal_brute_force(spark, odd_docs, odd_texts, no_docs):
+@pytest.mark.parametrize("broadcast_words", [decontamination.BROADCAST_WORDS, 0])
+def test_hits_equal_brute_force(spark, odd_docs, odd_texts, no_docs, monkeypatch, broadcast_words):
+    monkeypatch.setattr(decontamination, "BROADCAST_WORDS", broadcast_words)
     texts = dict(odd_texts)
     passage = texts[26]
     items = [(1, passage), (2, " ".join(passage.split()[5:16])), (3, "one"), (4, "Two"), (5, None), (6, "..."), (7, "the " * 12), (8, "the the"), (None, "one")]
