@@ -30,6 +30,8 @@ from edi_spark.plans.materialize import materialize
 
 #: Compressed bytes at which a file is full. One file passes through a task's memory whole.
 FILE_BYTES = 32 << 20
+#: Payload that one task writes, about, unless the number of shards is given.
+TASK_BYTES = 512 << 20
 MANIFEST = "manifest.json"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
@@ -71,10 +73,11 @@ def write_warc(
     """
     spark = pages.sparkSession
     limit_batches(spark)
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pages = pages.where("page_id is not null").select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     prints = materialize(pages.select("page_id", F.octet_length("payload").cast("long").alias("size"), F.sha1("payload").alias("sha1")))
     keys = prints.select(F.col("page_id").alias("h"), F.col("page_id").alias("id"), (F.col("size") + 500).alias("size"))
+    if shards is None:
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (keys.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES)
     bounds = splitters(keys, shards)
     first = materialize(prints.where(F.col("size") >= least_bytes).groupBy("sha1", "size").agg(F.min("page_id").alias("first")))
     known = prints.join(first, ["sha1", "size"], "left").select("page_id", "size", "sha1", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
@@ -119,17 +122,22 @@ def write_warc(
     ranged.mapInPandas(compress, "file binary").select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1).option("lineSep", "\0").text(made)
     files, top = _files(spark, folder)
     path, listed = spark._jvm.org.apache.hadoop.fs.Path, []
+
+    def rename(old, new) -> None:
+        if not files.rename(old, new):
+            raise OSError(f"{old} could not be renamed to {new}")
+
     for status in files.listStatus(path(made)):
         name = status.getPath().getName()
         if found := re.match(r"part-(\d+)-.*-c(\d+)", name):
             if status.getLen():
                 listed.append({"name": f"pages-{found[1]}-{found[2]}.warc.gz", "bytes": status.getLen()})
-                files.rename(status.getPath(), path(top, listed[-1]["name"]))
+                rename(status.getPath(), path(top, listed[-1]["name"]))
     files.delete(path(made), True)
     out = files.create(path(top, f"{MANIFEST}.writing"), False)
     out.write(bytearray(json.dumps(sorted(listed, key=lambda x: x["name"]), indent=1).encode()))
     out.close()
-    files.rename(path(top, f"{MANIFEST}.writing"), path(top, MANIFEST))
+    rename(path(top, f"{MANIFEST}.writing"), path(top, MANIFEST))
 
 
 def _records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
