@@ -132,7 +132,9 @@ def links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
         return run
 
     distinct = prints.select("fingerprint").distinct()
-    near = distinct.mapInPandas(keyed(0), "key long, fingerprint long").withColumnRenamed("fingerprint", "a")
+    # Spark doesn't know that a fingerprint has up to 48 keys. It would take them for a table small enough
+    # to broadcast, and build that in the driver's memory.
+    near = distinct.mapInPandas(keyed(0), "key long, fingerprint long").withColumnRenamed("fingerprint", "a").hint("merge")
     nearby = distinct.mapInPandas(keyed(1), "key long, fingerprint long").withColumnRenamed("fingerprint", "b")
     return (
         near.join(nearby, (near["key"] == nearby["key"]) & (F.col("a") < F.col("b"))

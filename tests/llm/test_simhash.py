@@ -46,3 +46,9 @@ def test_a_chain_of_links_is_one_group(spark):
     assert links.count() == len(rows) - 1
     parts = simhash.connected_components(links)
     assert {r["component"] for r in parts.collect()} == {0} and parts.count() == len(rows)
+
+
+def test_keys_are_not_broadcast(spark):
+    links = simhash.links(spark.range(1000).withColumnRenamed("id", "fingerprint"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
