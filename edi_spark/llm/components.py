@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its smallest one, then its smaller ones. The number of rounds grows with the logarithm
     of the longest path, and the number of edges never grows.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    # A round reads the edges many times over, so what finds them must not be part of its plan.
+    edges = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b"))
     state = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -52,3 +52,16 @@ def test_keys_are_not_broadcast(spark):
     links = simhash.links(spark.range(1000).withColumnRenamed("id", "fingerprint"))
     plan = links._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_components_read_their_links_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    links = spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "a long, b long").mapInPandas(count, "a long, b long")
+    parts = simhash.connected_components(links).collect()
+    assert {(r["node"], r["component"]) for r in parts} == {(1, 1), (2, 1), (3, 1), (5, 5), (6, 5)} and read.value == 3
