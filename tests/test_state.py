@@ -49,6 +49,23 @@ def test_uncommitted_attempt_is_invisible(spark, tmp_path):
     assert store.read("purchase_orders").first().status_id == 11
 
 
+def test_the_inbox_is_shuffled_once_to_fold_it(spark, tmp_path):
+    events = [b.event("e1"), b.event("e2", doc_type="DESADV")]
+    docs = {"e1": b.ordrsp("e1", status="Accepted"), "e2": b.desadv("e2", origin="PO-404")}
+    store = _store(spark, tmp_path, b.tables(spark, b.inbox_rows(events + events, docs)))
+    assert jobs.process_batch(store, 1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        folded = store.read("inbox", once=True)
+        plan = folded._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The stored rows, the upserted ids and the upserted rows.
+    assert plan.count("Exchange hashpartitioning(event_id") == 3
+    assert sorted(r.event_id for r in folded.collect()) == ["e1", "e2"]
+
+
 def test_compaction_keeps_the_merged_tables(spark, tmp_path):
     events = [b.event("e1"), b.event("e2", doc_type="DESADV", ts="2024-01-02T11:00:00Z")]
     # e2 names an unknown order, stays pending and keeps its two stored copies; e1 is upserted once.
