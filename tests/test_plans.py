@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from edi_spark.operators import documents, ingest, routing
+from edi_spark.plans import process
+from edi_spark.plans.materialize import materialize
 from edi_spark.plans.process import InboxRun
 from edi_spark.sources.tables import load_tables
 from tests import builders as b
@@ -46,3 +48,17 @@ def test_a_run_reads_pending_events_and_good_calls_alone(spark, sf0001):
     run = InboxRun(tables, persist=False)
     assert "Not(EqualTo(is_processed,true))" in _plan(run.events)
     assert "EqualTo(kind,body), EqualTo(http_status,200)" in _plan(ingest.landed_bodies(tables.responses))
+
+
+def test_few_joins_share_one_task(spark, monkeypatch):
+    """Joins on the event id run in one task, which holds memory for all their sorts at once."""
+    joins = []
+
+    def counted(df):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return materialize(df)
+
+    monkeypatch.setattr(process, "materialize", counted)
+    run = InboxRun(b.tables(spark, b.inbox_rows([b.event("e1")], {"e1": b.ordrsp("e1")})))
+    assert [r.outcome for r in run.outcome_table().collect()] == ["changed"]
+    assert max(joins) <= 8, joins
